@@ -9,3 +9,5 @@ __all__ = [
     "parse_double", "parse_long", "parse_strict_iso_date", "positive_finite",
     "present_text", "trim_cell",
 ]
+
+from .staging import CellKinds, stage_cells

@@ -1,10 +1,20 @@
 """Date parsing as column expressions.
 
 A date cell is tried against a fixed, ordered list of layouts and the first
-one that yields a real calendar date wins.  Each layout is a regular
-expression whose groups are put together into ``yyyy-MM-dd`` and validated
-by ``try_to_date`` (strict, so 2025-02-30 is null).  No free-form guessing:
-text that fits no layout is null.
+one that yields a real calendar date wins:
+
+1. ``yyyy-M-d``, ``yyyy/M/d``, ``yyyyMMdd``, ``yyyy-M-d H:m:s``,
+   ``yyyy/M/d H:m:s``, ``yyyy.M.d``;
+2. an ISO 8601 date or date-time when the text starts with four digits and
+   then ``-`` or ends there (the written calendar date is kept, any offset is
+   ignored; ``yyyy`` and ``yyyy-MM`` mean the first day);
+3. ``M/d/yyyy``, then ``d/M/yyyy``, then ``MMM d, yyyy``.
+
+Anything else is null; there is no free-form guessing.  Layouts that can
+only give the same date for a text (all the ``y, M, d`` forms of step 1 and
+the ISO forms) share one regular expression, so a cell costs a handful of
+regex tests.  ``try_to_date`` is strict: 2025-02-30 is null.  Year 0 is not
+a year.
 """
 
 from __future__ import annotations
@@ -14,65 +24,49 @@ from pyspark.sql import functions as F
 
 from .text import present_text
 
-_Y = "([0-9]{4})"
-_M = "([0-9]{1,2})"
-_D = "([0-9]{1,2})"
-_TIME = "([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
-_ISO_TIME = r"[T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?"
-_ISO_ZONE = "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
-
-# Month abbreviations for the "MMM d, yyyy" layout, January first.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
-
-# The layouts in the order they are tried: (pattern, year group, month
-# group, day group).  A month group of 0 means "the month is a name".
-DATE_LAYOUTS = (
-    ("^" + _Y + "-" + _M + "-" + _D + "$", 1, 2, 3),                    # yyyy-M-d
-    ("^" + _Y + "/" + _M + "/" + _D + "$", 1, 2, 3),                    # yyyy/M/d
-    ("^([0-9]{4})([0-9]{2})([0-9]{2})$", 1, 2, 3),                     # yyyyMMdd
-    ("^" + _Y + "-" + _M + "-" + _D + " " + _TIME + "$", 1, 2, 3),      # yyyy-M-d H:m:s
-    ("^" + _Y + "/" + _M + "/" + _D + " " + _TIME + "$", 1, 2, 3),      # yyyy/M/d H:m:s
-    ("^" + _Y + r"\." + _M + r"\." + _D + "$", 1, 2, 3),                # yyyy.M.d
-    # ISO 8601 date or date-time; the written calendar date is kept and any
-    # offset is ignored.  Reduced forms yyyy and yyyy-MM mean the first day.
-    ("^([0-9]{4})$", 1, None, None),
-    ("^([0-9]{4})-([0-9]{2})$", 1, 2, None),
-    ("^([0-9]{4})-([0-9]{2})-([0-9]{2})(" + _ISO_TIME + _ISO_ZONE + ")?$", 1, 2, 3),
-    ("^" + _M + "/" + _D + "/" + _Y + "$", 3, 1, 2),                    # M/d/yyyy
-    ("^" + _D + "/" + _M + "/" + _Y + "$", 3, 2, 1),                    # d/M/yyyy
-    ("^(?i)([a-z]{3}) ([0-9]{1,2}), ([0-9]{4})$", 3, 0, 2),            # MMM d, yyyy
-)
-
-
-def date_from_parts(y: Column, m: Column, d: Column) -> Column:
-    """A real calendar date from digit strings, or null (year 0 is not a year)."""
-    text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(y != F.lit("0000"), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def _month_from_name(name: Column) -> Column:
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    pos = F.array_position(months, F.lower(name))
-    return F.when(pos > 0, pos.cast("string"))
-
-
-def _layout_date(text: Column, pattern: str, yg: int, mg: int | None, dg: int | None) -> Column:
-    y = F.regexp_extract(text, pattern, yg)
-    if mg is None:
-        m = F.lit("1")
-    elif mg == 0:
-        m = _month_from_name(F.regexp_extract(text, pattern, 1))
-    else:
-        m = F.regexp_extract(text, pattern, mg)
-    d = F.lit("1") if dg is None else F.regexp_extract(text, pattern, dg)
-    return F.when(text.rlike(pattern), date_from_parts(y, m, d))
+_YEAR = "((?!0000)[0-9]{4})"
+_HMS = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
+
+# y-M-d with one separator used twice; the time form is allowed for - and /.
+YMD = "^" + _YEAR + "([-/.])([0-9]{1,2})\\2([0-9]{1,2})$"
+YMD_TIME = "^" + _YEAR + "([-/])([0-9]{1,2})\\2([0-9]{1,2}) " + _HMS + "$"
+COMPACT = "^" + _YEAR + "[0-9]{4}$"
+ISO_DAY = ("^" + _YEAR + "-([0-9]{2})-([0-9]{2})"
+           "([T ]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\\.[0-9]+)?)?"
+           "(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
+ISO_MONTH = "^" + _YEAR + "-([0-9]{2})$"
+ISO_YEAR = "^" + _YEAR + "$"
+SLASHED = "^([0-9]{1,2})/([0-9]{1,2})/" + _YEAR + "$"
+NAMED_MONTH = "^(?i)[a-z]{3} [0-9]{1,2}, " + _YEAR + "$"
+
+
+def _when_match(text: Column, pattern: str, value: Column) -> Column:
+    return F.when(text.rlike(pattern), value)
+
+
+def date_of_text(text: Column) -> Column:
+    """Date of trimmed, present text in the first layout that gives a real date."""
+    ymd = F.regexp_replace(text, YMD, "$1-$3-$4")
+    ymd_time = F.regexp_replace(text, YMD_TIME, "$1-$3-$4")
+    iso_day = F.regexp_replace(text, ISO_DAY, "$1-$2-$3")
+    month_first = F.regexp_replace(text, SLASHED, "$3-$1-$2")
+    day_first = F.regexp_replace(text, SLASHED, "$3-$2-$1")
+    return F.coalesce(
+        _when_match(text, YMD, F.try_to_date(ymd, "yyyy-M-d")),
+        _when_match(text, COMPACT, F.try_to_date(text, "yyyyMMdd")),
+        _when_match(text, YMD_TIME, F.try_to_date(ymd_time, "yyyy-M-d")),
+        _when_match(text, ISO_DAY, F.try_to_date(iso_day, "yyyy-MM-dd")),
+        _when_match(text, ISO_MONTH, F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd")),
+        _when_match(text, ISO_YEAR, F.try_to_date(F.concat(text, F.lit("-01-01")), "yyyy-MM-dd")),
+        _when_match(text, SLASHED, F.coalesce(F.try_to_date(month_first, "yyyy-M-d"),
+                                              F.try_to_date(day_first, "yyyy-M-d"))),
+        _when_match(text, NAMED_MONTH, F.try_to_date(F.initcap(F.lower(text)), "MMM d, yyyy")),
+    )
 
 
 def parse_date(c: Column | str) -> Column:
     """Date of a cell in the first layout that gives a real date, else null."""
-    text = present_text(c)
-    return F.coalesce(*[_layout_date(text, p, y, m, d) for p, y, m, d in DATE_LAYOUTS])
+    return date_of_text(present_text(c))
 
 
 def parse_strict_iso_date(c: Column | str) -> Column:

@@ -28,16 +28,41 @@ _LONG_HIGH = 9.223372036854775808e18
 def normalise_number_text(present: Column) -> Column:
     """Full-width digits to ASCII and drop underscores between digits."""
     ascii_text = F.translate(present, FULLWIDTH_DIGITS, ASCII_DIGITS)
-    return F.regexp_replace(ascii_text, r"(?<=[0-9])_(?=[0-9])", "")
+    return F.when(ascii_text.contains("_"),
+                  F.regexp_replace(ascii_text, r"(?<=[0-9])_(?=[0-9])", "")).otherwise(ascii_text)
 
 
 def is_finite(x: Column) -> Column:
-    """Non-null and neither NaN nor infinite (NaN sorts above +inf in Spark)."""
-    return x.isNotNull() & (F.abs(x) < F.lit(float("inf")))
+    """Neither NaN nor infinite; null stays null (false in a filter).
+
+    Spark orders NaN above +inf, so one comparison rejects both.
+    """
+    return F.abs(x) < F.lit(float("inf"))
 
 
 def positive_finite(x: Column) -> Column:
-    return is_finite(x) & (x > 0)
+    """Above zero and finite; null and NaN fail."""
+    return (x > 0) & (x < F.lit(float("inf")))
+
+
+def long_of_number_text(text: Column) -> Column:
+    """Integer value of normalised number text (see :func:`parse_long`).
+
+    Written flat (one cast, one gate per branch) so the optimizer has no
+    nested conditionals to copy regular-expression tests into.
+    """
+    exact = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
+    as_double = text.try_cast("double")
+    fits = (text.rlike(DECIMAL_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))
+            & (as_double >= _LONG_LOW) & (as_double < _LONG_HIGH))
+    return F.coalesce(exact, F.when(fits, as_double.try_cast("long")))
+
+
+def double_of_number_text(text: Column) -> Column:
+    """Finite double value of normalised number text, else null."""
+    as_double = text.try_cast("double")
+    finite = text.rlike(DECIMAL_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))
+    return F.when(finite, as_double)
 
 
 def parse_long(c: Column | str) -> Column:
@@ -46,21 +71,12 @@ def parse_long(c: Column | str) -> Column:
     Exact integers in the signed 64-bit range keep every digit.  Other
     decimal text is truncated toward zero if the result fits 64 bits.
     """
-    text = normalise_number_text(present_text(c))
-    exact = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
-    as_double = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    truncated = F.when(
-        is_finite(as_double) & (as_double >= _LONG_LOW) & (as_double < _LONG_HIGH),
-        as_double.try_cast("long"),
-    )
-    return F.coalesce(exact, truncated)
+    return long_of_number_text(normalise_number_text(present_text(c)))
 
 
 def parse_double(c: Column | str) -> Column:
     """Finite double value of a cell, or null when it is missing or bad."""
-    text = normalise_number_text(present_text(c))
-    as_double = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(is_finite(as_double), as_double)
+    return double_of_number_text(normalise_number_text(present_text(c)))
 
 
 def long_or(c: Column | str, default: int | None) -> Column:

@@ -39,10 +39,15 @@ def missing_after_trim(trimmed: Column) -> Column:
     return trimmed.isNull() | trimmed.isin(*NULL_TOKENS)
 
 
+def present_of_trimmed(trimmed: Column | str) -> Column:
+    """An already trimmed cell, or null when it is missing."""
+    t = _col(trimmed)
+    return F.when(~missing_after_trim(t), t)
+
+
 def present_text(c: Column | str) -> Column:
     """Trimmed cell text, or null when the cell is missing."""
-    trimmed = trim_cell(c)
-    return F.when(~missing_after_trim(trimmed), trimmed)
+    return present_of_trimmed(trim_cell(c))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import clean_text, double_or, long_or, parse_date, parse_double, parse_long
+from ..functions.staging import DATE, DOUBLE, LONG, RAW, TEXT, CellKinds, stage_cells
 from ..schemas import PRICE_COLUMNS
-from .files import lines_of_loaded_files
+from .files import distinct_lines, loaded_lines
 
 BAD_PRODUCT_ID = "bad_product_id"
 BAD_CHANGE_DATE = "bad_change_date"
@@ -28,48 +28,56 @@ def conform_columns(lines: DataFrame, columns=PRICE_COLUMNS, keep=("file_id", "l
     return lines.select(*[F.col(k) for k in keep], *cells)
 
 
+CATEGORY_CELLS = [
+    CellKinds("category_id", "category_id", LONG, 0),
+    CellKinds("category", "category", TEXT, ""),
+    CellKinds("hierarchy", "hierarchy", LONG, 0),
+    CellKinds("weight", "weight", DOUBLE, 0.0),
+    CellKinds("price", "price", DOUBLE),
+    CellKinds("parent", "parent", LONG),
+]
+
+PRODUCT_CELLS = [
+    CellKinds("product_id", "product_id", LONG, 0),
+    CellKinds("category_id", "category_id", LONG, 0),
+    CellKinds("name", "name", TEXT, ""),
+    CellKinds("weight", "weight", DOUBLE, 0.0),
+    CellKinds("price", "price", DOUBLE),
+    CellKinds("change_count", "change_count", LONG, 0),
+]
+
+PRICE_CELLS = [
+    CellKinds("product_id", "product_id", LONG, 0),
+    CellKinds("category_id", "category_id", LONG, 0),
+    CellKinds("name", "name", TEXT, ""),
+    CellKinds("price", "price", DOUBLE),
+    CellKinds("change_date", "change_date", DATE),
+]
+
+
 def clean_categories(categories: DataFrame) -> DataFrame:
     """Typed category rows; only rows with a positive id survive."""
-    typed = categories.select(
-        long_or("category_id", 0).alias("category_id"),
-        clean_text("category").alias("category"),
-        long_or("hierarchy", 0).cast("int").alias("hierarchy"),
-        double_or("weight", 0.0).alias("weight"),
-        parse_double("price").alias("price"),
-        parse_long("parent").alias("parent"),
-    )
-    return typed.where(F.col("category_id") > 0)
+    typed = stage_cells(categories, [], CATEGORY_CELLS)
+    return (typed.withColumn("hierarchy", F.col("hierarchy").cast("int"))
+            .where(F.col("category_id") > 0))
 
 
 def clean_products(products: DataFrame, dt=None) -> DataFrame:
     """Typed product snapshot rows, stamped with ``dt`` (or each row's own ``dt``)."""
-    dt_col = F.col("dt") if dt is None else F.lit(dt).cast("date")
-    typed = products.select(
-        long_or("product_id", 0).alias("product_id"),
-        long_or("category_id", 0).alias("category_id"),
-        clean_text("name").alias("name"),
-        double_or("weight", 0.0).alias("weight"),
-        parse_double("price").alias("price"),
-        long_or("change_count", 0).alias("change_count"),
-        dt_col.alias("dt"),
-    )
-    return typed.where(F.col("product_id") > 0)
-
-
-def typed_price_lines(lines: DataFrame) -> DataFrame:
+    source = products if dt is None else products.withColumn("dt", F.lit(dt).cast("date"))
+    typed = stage_cells(source, ["dt"], PRODUCT_CELLS)
+    return (typed.select(*[c.alias for c in PRODUCT_CELLS], "dt")
+            .where(F.col("product_id") > 0))
+
+
+def typed_price_lines(lines: DataFrame, extra_raw: tuple[str, ...] = ()) -> DataFrame:
     """Typed price cells of raw lines, before the row filter.
 
-    ``lines`` carries ``file_id, line_no, source_path`` and the raw cells.
+    ``lines`` carries ``file_id, line_no, source_path`` and the raw cells;
+    ``extra_raw`` names raw cells to carry along as ``<name>_text``.
     """
-    return lines.select(
-        "file_id", "line_no",
-        long_or("product_id", 0).alias("product_id"),
-        long_or("category_id", 0).alias("category_id"),
-        clean_text("name").alias("name") if "name" in lines.columns else F.lit("").alias("name"),
-        parse_double("price").alias("price"),
-        parse_date("change_date").alias("change_date"),
-        "source_path",
-    )
+    cells = PRICE_CELLS + [CellKinds(f"{c}_text", c, RAW) for c in extra_raw]
+    return stage_cells(lines, ["file_id", "line_no", "source_path"], cells)
 
 
 def keep_usable_lines(typed: DataFrame) -> DataFrame:
@@ -77,24 +85,30 @@ def keep_usable_lines(typed: DataFrame) -> DataFrame:
 
 
 def clean_price_lines(lines: DataFrame) -> DataFrame:
-    """Clean already selected and deduplicated raw price lines."""
-    return keep_usable_lines(typed_price_lines(lines))
+    """Clean raw price lines of loaded files (``source_path`` attached).
+
+    Cells are typed first and copies removed afterwards.  The row filter then
+    sits above the deduplicating aggregate, which keeps Catalyst from pushing
+    date and number predicates back into the parsing expressions, so each
+    cell is parsed once.
+    """
+    typed = distinct_lines(typed_price_lines(lines))
+    return keep_usable_lines(typed).select(
+        "file_id", "line_no", "product_id", "category_id", "name", "price",
+        "change_date", "source_path")
 
 
 def clean_prices(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     """The price table: lines of loaded files, typed, with a usable id and date."""
-    return clean_price_lines(lines_of_loaded_files(price_lines, price_files))
+    return clean_price_lines(loaded_lines(price_lines, price_files))
 
 
 def rejected_price_lines(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     """Lines of loaded files that cleaning drops, with the first failing reason."""
-    lines = lines_of_loaded_files(price_lines, price_files)
-    pid = long_or("product_id", 0)
-    date = parse_date("change_date")
-    reason = (F.when(pid <= 0, F.lit(BAD_PRODUCT_ID))
-               .when(date.isNull(), F.lit(BAD_CHANGE_DATE)))
-    return (lines.select("file_id", "line_no", reason.alias("reason"),
-                         F.col("product_id").alias("product_id_text"),
-                         F.col("change_date").alias("change_date_text"),
-                         "source_path")
+    lines = loaded_lines(price_lines, price_files)
+    typed = distinct_lines(typed_price_lines(lines, extra_raw=("product_id", "change_date")))
+    reason = (F.when(F.col("product_id") <= 0, F.lit(BAD_PRODUCT_ID))
+               .when(F.col("change_date").isNull(), F.lit(BAD_CHANGE_DATE)))
+    return (typed.select("file_id", "line_no", reason.alias("reason"),
+                         "product_id_text", "change_date_text", "source_path")
             .where(F.col("reason").isNotNull()))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import parse_date
+from ..functions.staging import DATE, CellKinds, stage_cells
 
 LOADED = "loaded"
 NOT_CSV = "not_csv"
@@ -44,17 +44,28 @@ def loaded_files(price_files: DataFrame) -> DataFrame:
             .where(F.col("_rank") == 1).drop("_rank"))
 
 
-def lines_of_loaded_files(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
-    """Price lines of loaded files, each ``(file_id, line_no)`` once, with ``path``.
+LINE_KEY = ["file_id", "line_no"]
+
 
-    Lines repeated under one ``(file_id, line_no)`` are exact copies, so any
-    one of them stands for the line.  The delivery log side is small (one row
-    per file); adaptive execution broadcasts it when its measured size allows
-    and falls back to a shuffle join otherwise.
+def loaded_lines(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
+    """Price lines of loaded files with ``source_path``, copies not yet removed.
+
+    The delivery log side is small (one row per file); adaptive execution
+    broadcasts it when its measured size allows and falls back to a shuffle
+    join otherwise.
     """
     files = loaded_files(price_files).select("file_id", F.col("path").alias("source_path"))
-    return (price_lines.join(files, "file_id", "inner")
-            .dropDuplicates(["file_id", "line_no"]))
+    return price_lines.join(files, "file_id", "inner")
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per ``(file_id, line_no)``: repeats under one key are exact copies."""
+    return lines.dropDuplicates(LINE_KEY)
+
+
+def lines_of_loaded_files(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
+    """Price lines of loaded files, each ``(file_id, line_no)`` once, with ``source_path``."""
+    return distinct_lines(loaded_lines(price_lines, price_files))
 
 
 def file_name_date(path_col) -> F.Column:
@@ -73,8 +84,7 @@ def price_load_report(loaded: DataFrame, lines: DataFrame, kept: DataFrame) -> D
     The business date is the first parseable ``change_date`` in line order,
     else the date in the file name; header-only files still get a row.
     """
-    first_dated = (lines
-                   .select("file_id", "line_no", parse_date("change_date").alias("d"))
+    first_dated = (stage_cells(lines, ["file_id", "line_no"], [CellKinds("d", "change_date", DATE)])
                    .where(F.col("d").isNotNull())
                    .groupBy("file_id")
                    .agg(F.min_by("d", "line_no").alias("first_date")))

@@ -125,20 +125,24 @@ def raw_values(sums: DataFrame) -> DataFrame:
             .withColumn("fisher", F.sqrt(F.try_multiply(F.col("laspeyres"), F.col("paasche")))))
 
 
+def _not_finite(x: F.Column) -> F.Column:
+    return ~F.coalesce(is_finite(x), F.lit(False))
+
+
 def guard_reasons(values: DataFrame) -> DataFrame:
     """Why each value is withheld (null when it is kept)."""
     a_ok = F.col("sum_a") > 0
     b_ok = F.col("sum_b") > 0
     lasp_reason = (F.when(~a_ok | F.col("sum_a").isNull(), F.lit(DENOMINATOR))
-                    .when(~is_finite(F.col("laspeyres")), F.lit(NOT_FINITE)))
+                    .when(_not_finite(F.col("laspeyres")), F.lit(NOT_FINITE)))
     paas_reason = (F.when(~b_ok | F.col("sum_b").isNull(), F.lit(DENOMINATOR))
-                    .when(~is_finite(F.col("paasche")), F.lit(NOT_FINITE)))
+                    .when(_not_finite(F.col("paasche")), F.lit(NOT_FINITE)))
     fisher_reason = (F.when(~a_ok | ~b_ok | F.col("sum_a").isNull() | F.col("sum_b").isNull(),
                             F.lit(DENOMINATOR))
                       .when(~(F.col("laspeyres") > 0) | ~(F.col("paasche") > 0)
                             | F.col("laspeyres").isNull() | F.col("paasche").isNull(),
                             F.lit(NONPOSITIVE))
-                      .when(~is_finite(F.col("fisher")), F.lit(NOT_FINITE)))
+                      .when(_not_finite(F.col("fisher")), F.lit(NOT_FINITE)))
     return values.select(
         "date", "index_level", "category_id",
         F.col("laspeyres"), F.col("paasche"), F.col("fisher"),
