@@ -84,6 +84,18 @@ def keep_usable_lines(typed: DataFrame) -> DataFrame:
     return typed.where((F.col("product_id") > 0) & F.col("change_date").isNotNull())
 
 
+def typed_distinct_lines(lines: DataFrame) -> DataFrame:
+    """Typed cells of raw lines, one row per ``(file_id, line_no)``, before the row filter."""
+    return distinct_lines(typed_price_lines(lines))
+
+
+def usable_rows(typed: DataFrame) -> DataFrame:
+    """Rows of typed lines that the price table keeps, in its column order."""
+    return keep_usable_lines(typed).select(
+        "file_id", "line_no", "product_id", "category_id", "name", "price",
+        "change_date", "source_path")
+
+
 def clean_price_lines(lines: DataFrame) -> DataFrame:
     """Clean raw price lines of loaded files (``source_path`` attached).
 
@@ -92,10 +104,7 @@ def clean_price_lines(lines: DataFrame) -> DataFrame:
     date and number predicates back into the parsing expressions, so each
     cell is parsed once.
     """
-    typed = distinct_lines(typed_price_lines(lines))
-    return keep_usable_lines(typed).select(
-        "file_id", "line_no", "product_id", "category_id", "name", "price",
-        "change_date", "source_path")
+    return usable_rows(typed_distinct_lines(lines))
 
 
 def clean_prices(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:

@@ -99,6 +99,26 @@ def price_load_report(loaded: DataFrame, lines: DataFrame, kept: DataFrame) -> D
                     business.isNull().alias("skipped")))
 
 
+def price_load_report_from_typed(loaded: DataFrame, typed: DataFrame) -> DataFrame:
+    """The same report from typed, deduplicated lines, in one aggregation.
+
+    ``typed`` has ``file_id, line_no, product_id, change_date`` with cells
+    already parsed; a line is kept when its id is positive and its date parsed.
+    """
+    usable = (F.col("product_id") > 0) & F.col("change_date").isNotNull()
+    per_file = typed.groupBy("file_id").agg(
+        F.count_if(usable).alias("kept_rows"),
+        F.min_by(F.col("change_date"),
+                 F.when(F.col("change_date").isNotNull(), F.col("line_no"))).alias("first_date"))
+    business = F.coalesce(F.col("first_date"), file_name_date(F.col("path")))
+    return (loaded.select("file_id", "path")
+            .join(per_file, "file_id", "left")
+            .select("file_id", "path",
+                    F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
+                    business.alias("business_date"),
+                    business.isNull().alias("skipped")))
+
+
 def last_business_date(report: DataFrame) -> DataFrame:
     """One row ``last_date``: the business date of the last dated file in path order."""
     return (report.where(F.col("business_date").isNotNull())

@@ -519,3 +519,13 @@ WHERE dt = DATE '{BASE_DATE}'"""
 IMPORTED_PRICES_SUMMARY = _with(_CLEAN_PRICES) + _LOAD_REPORT + """
 SELECT (SELECT count(*) FROM clean_prices) AS total_rows,
        (SELECT arg_max(business_date, path) FROM report WHERE business_date IS NOT NULL) AS last_date"""
+
+IMPORTED_PRICES_FOR_DATE = _with(_CLEAN_PRICES) + _LOAD_REPORT + """
+SELECT kept_rows AS total_rows, business_date AS last_date FROM report
+WHERE path = 'daily_price/daily_prices_20250517.csv'"""
+
+RECOMPUTED_LATE_DATES = _with(_CLEAN_PRICES) + f"""
+SELECT DISTINCT change_date AS date FROM valid
+WHERE change_date >= DATE '{BASE_DATE}'
+  AND source_path IN (SELECT path FROM price_files WHERE path LIKE '%.csv' GROUP BY path
+                      HAVING min(arrived_at) >= TIMESTAMP '2025-06-15 00:00:00')"""
