@@ -44,8 +44,20 @@ def _when_match(text: Column, pattern: str, value: Column) -> Column:
     return F.when(text.rlike(pattern), value)
 
 
+PLAIN_ISO = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def date_of_text(text: Column) -> Column:
-    """Date of trimmed, present text in the first layout that gives a real date."""
+    """Date of trimmed, present text in the first layout that gives a real date.
+
+    The common ``yyyy-MM-dd`` form takes a direct path; it is a case of the
+    first layout, so the result is the same.
+    """
+    return F.when(text.rlike(PLAIN_ISO), F.try_to_date(text, "yyyy-MM-dd")) \
+        .otherwise(_date_of_any_layout(text))
+
+
+def _date_of_any_layout(text: Column) -> Column:
     ymd = F.regexp_replace(text, YMD, "$1-$3-$4")
     ymd_time = F.regexp_replace(text, YMD_TIME, "$1-$3-$4")
     iso_day = F.regexp_replace(text, ISO_DAY, "$1-$2-$3")

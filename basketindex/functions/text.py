@@ -20,6 +20,11 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 TRIM_PATTERN = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
+# The same characters one by one, for a cheap test of a cell's ends.
+WHITESPACE_CHARS = tuple(
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000")
 
 # Case-sensitive cell values that mean "no value" in the feeds.
 NULL_TOKENS = ("", "null", "NULL", "None", "none", "nan", "NaN", "NAN", "NA", "#N/A")
@@ -30,8 +35,15 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_cell(c: Column | str) -> Column:
-    """Strip leading and trailing white space; inner text is kept."""
-    return F.regexp_replace(_col(c), TRIM_PATTERN, "")
+    """Strip leading and trailing white space; inner text is kept.
+
+    Most cells carry no padding, so the regular expression only runs when
+    the first or last character is white space (a hash-set lookup).
+    """
+    cell = _col(c)
+    padded = (F.substring(cell, 1, 1).isin(*WHITESPACE_CHARS)
+              | F.substring(cell, -1, 1).isin(*WHITESPACE_CHARS))
+    return F.when(padded, F.regexp_replace(cell, TRIM_PATTERN, "")).otherwise(cell)
 
 
 def missing_after_trim(trimmed: Column) -> Column:

@@ -129,7 +129,15 @@ class Store:
     # --- writes ---------------------------------------------------------
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
-        return df.select(*TABLE_SCHEMAS[table].fieldNames())
+        """Columns in table order; rows of a partitioned table grouped by partition.
+
+        The rebalance hint hash-distributes rows on the partition column and
+        lets adaptive execution merge small and split large partitions, so
+        each date gets a few right-sized files instead of one file per task.
+        """
+        out = df.select(*TABLE_SCHEMAS[table].fieldNames())
+        part = PARTITION_COLUMN.get(table)
+        return out.hint("rebalance", part) if part else out
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table."""
