@@ -239,23 +239,26 @@ def replace_result_date(store: Store, day: str, rows: DataFrame | None = None) -
 
 
 def recompute_after_load(store: Store, ledger: DataFrame,
-                         base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
+                         base_date: str = DEFAULT_BASE_DATE, fixed_base: bool = False) -> DataFrame:
     """Recompute the dates that the files of a load touched; return those dates.
 
     Touched dates are the dates from the base on with a valid price from the
     load (``ledger``: its rows in ``price_loads``).  New base-date prices, or
     a resolved base that differs from the stored one, move every date, so
-    then everything is recomputed.  The distinct dates are a handful of rows
-    per load.
+    then everything is recomputed.  With ``fixed_base`` nothing is computed
+    until the requested base itself is usable (a stream that has not yet
+    seen the base date's prices waits for them).  The distinct dates are a
+    handful of rows per load.
     """
+    requested = dt.date.fromisoformat(str(base_date))
     resolution = resolve_stored_base(store, base_date)
-    if not resolution.usable:
-        raise ComputeError(f"cannot compute indices: {resolution}")
-    base = resolution.resolved_base
+    base = resolution.resolved_base if resolution.usable else requested
     loads = ledger.select("load_id").distinct()
     new_prices = prices.valid_prices(store.read("product_price").join(loads, "load_id", "left_semi"))
     touched = (new_prices.where(F.col("change_date") >= F.lit(base))
                .select(F.col("change_date").alias("date")).distinct())
+    if not resolution.usable or (fixed_base and base != requested):
+        return touched
     days = [r[0] for r in touched.collect()]
     stored_bases = {r[0] for r in store.read("index_result").select("base_date").distinct().collect()}
     if base in days or (stored_bases and stored_bases != {base}):

@@ -16,6 +16,7 @@ from ..operators import indices, reports
 from ..schemas import (CLEAN_CATEGORY_COLUMNS, CLEAN_PRICE_COLUMNS, CLEAN_PRODUCT_COLUMNS,
                        LEVEL_CATEGORY, LEVEL_TOTAL)
 from ..sources import RawFeeds, read_feed_tables
+from ..sources.feeds import deliveries_before
 from . import export, jobs
 from .store import Store, new_store_folder
 
@@ -93,7 +94,7 @@ def incremental_price_load(spark: SparkSession, root: str) -> DataFrame:
     """Two batches (files arrived before May 1st, then all); the table ends as one load."""
     feeds = _feeds(spark, root)
     store = _fresh_store(spark, "incremental")
-    early = feeds.price_files.where(F.col("arrived_at") < F.lit("2025-05-01 00:00:00").cast("timestamp"))
+    early = deliveries_before(feeds.price_files, "2025-05-01 00:00:00")
     jobs.load_price_files(feeds, store, early)
     jobs.load_price_files(feeds, store)
     return _price_table(store)
@@ -153,8 +154,7 @@ def recompute_affected_dates(spark: SparkSession, root: str) -> DataFrame:
     store = _fresh_store(spark, "late-files")
     jobs.import_categories(feeds, store)
     jobs.import_all_products(feeds, store)
-    cutoff = F.lit("2025-06-15 00:00:00").cast("timestamp")
-    jobs.load_price_files(feeds, store, feeds.price_files.where(F.col("arrived_at") < cutoff))
+    jobs.load_price_files(feeds, store, deliveries_before(feeds.price_files, "2025-06-15 00:00:00"))
     jobs.compute_indices_all(store, BASE_DATE)
     ledger = jobs.load_price_files(feeds, store)
     return jobs.recompute_after_load(store, ledger, BASE_DATE)

@@ -57,5 +57,8 @@ def read_feed_tables(spark: SparkSession, root: str) -> RawFeeds:
 
 
 def deliveries_before(price_files: DataFrame, cutoff: str) -> DataFrame:
-    """Deliveries that arrived strictly before ``cutoff`` (a timestamp text)."""
-    return price_files.where(F.col("arrived_at") < F.to_timestamp(F.lit(cutoff)))
+    """Deliveries that arrived strictly before ``cutoff`` (a wall-clock timestamp text).
+
+    Arrival times carry no time zone, so the cutoff is compared as written.
+    """
+    return price_files.where(F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz"))
