@@ -13,8 +13,9 @@ one that yields a real calendar date wins:
 Anything else is null; there is no free-form guessing.  Layouts that can
 only give the same date for a text (all the ``y, M, d`` forms of step 1 and
 the ISO forms) share one regular expression, so a cell costs a handful of
-regex tests.  ``try_to_date`` is strict: 2025-02-30 is null.  Year 0 is not
-a year.
+regex tests, and the common ``yyyy-MM-dd`` takes a direct path.
+``try_to_date`` is strict: 2025-02-30 is null.  Year 0 is not a year.
+Expressions are built as SQL text (see :mod:`basketindex.functions.text`).
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import present_text
+from .text import ident, present_sql, sql_regex
 
 _YEAR = "((?!0000)[0-9]{4})"
 _HMS = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 
+PLAIN_ISO = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # y-M-d with one separator used twice; the time form is allowed for - and /.
 YMD = "^" + _YEAR + "([-/.])([0-9]{1,2})\\2([0-9]{1,2})$"
 YMD_TIME = "^" + _YEAR + "([-/])([0-9]{1,2})\\2([0-9]{1,2}) " + _HMS + "$"
@@ -40,49 +42,34 @@ SLASHED = "^([0-9]{1,2})/([0-9]{1,2})/" + _YEAR + "$"
 NAMED_MONTH = "^(?i)[a-z]{3} [0-9]{1,2}, " + _YEAR + "$"
 
 
-def _when_match(text: Column, pattern: str, value: Column) -> Column:
-    return F.when(text.rlike(pattern), value)
+def date_of_text_sql(t: str) -> str:
+    """SQL: date of trimmed, present text ``t`` in the first layout giving a real date."""
+    def when(pattern: str, value: str) -> str:
+        return f"CASE WHEN {t} RLIKE {sql_regex(pattern)} THEN {value} END"
 
+    def replaced(pattern: str, groups: str) -> str:
+        return f"regexp_replace({t}, {sql_regex(pattern)}, '{groups}')"
 
-PLAIN_ISO = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+    any_layout = ", ".join([
+        when(YMD, f"try_to_date({replaced(YMD, '$1-$3-$4')}, 'yyyy-M-d')"),
+        when(COMPACT, f"try_to_date({t}, 'yyyyMMdd')"),
+        when(YMD_TIME, f"try_to_date({replaced(YMD_TIME, '$1-$3-$4')}, 'yyyy-M-d')"),
+        when(ISO_DAY, f"try_to_date({replaced(ISO_DAY, '$1-$2-$3')}, 'yyyy-MM-dd')"),
+        when(ISO_MONTH, f"try_to_date(concat({t}, '-01'), 'yyyy-MM-dd')"),
+        when(ISO_YEAR, f"try_to_date(concat({t}, '-01-01'), 'yyyy-MM-dd')"),
+        when(SLASHED, f"coalesce(try_to_date({replaced(SLASHED, '$3-$1-$2')}, 'yyyy-M-d'), "
+                      f"try_to_date({replaced(SLASHED, '$3-$2-$1')}, 'yyyy-M-d'))"),
+        when(NAMED_MONTH, f"try_to_date(initcap(lower({t})), 'MMM d, yyyy')"),
+    ])
+    return (f"CASE WHEN {t} RLIKE {sql_regex(PLAIN_ISO)} THEN try_to_date({t}, 'yyyy-MM-dd') "
+            f"ELSE coalesce({any_layout}) END")
+
+
+def date_of_text(name: str) -> Column:
+    """Date of column ``name`` (trimmed, present text), else null."""
+    return F.expr(date_of_text_sql(ident(name)))
 
 
-def date_of_text(text: Column) -> Column:
-    """Date of trimmed, present text in the first layout that gives a real date.
-
-    The common ``yyyy-MM-dd`` form takes a direct path; it is a case of the
-    first layout, so the result is the same.
-    """
-    return F.when(text.rlike(PLAIN_ISO), F.try_to_date(text, "yyyy-MM-dd")) \
-        .otherwise(_date_of_any_layout(text))
-
-
-def _date_of_any_layout(text: Column) -> Column:
-    ymd = F.regexp_replace(text, YMD, "$1-$3-$4")
-    ymd_time = F.regexp_replace(text, YMD_TIME, "$1-$3-$4")
-    iso_day = F.regexp_replace(text, ISO_DAY, "$1-$2-$3")
-    month_first = F.regexp_replace(text, SLASHED, "$3-$1-$2")
-    day_first = F.regexp_replace(text, SLASHED, "$3-$2-$1")
-    return F.coalesce(
-        _when_match(text, YMD, F.try_to_date(ymd, "yyyy-M-d")),
-        _when_match(text, COMPACT, F.try_to_date(text, "yyyyMMdd")),
-        _when_match(text, YMD_TIME, F.try_to_date(ymd_time, "yyyy-M-d")),
-        _when_match(text, ISO_DAY, F.try_to_date(iso_day, "yyyy-MM-dd")),
-        _when_match(text, ISO_MONTH, F.try_to_date(F.concat(text, F.lit("-01")), "yyyy-MM-dd")),
-        _when_match(text, ISO_YEAR, F.try_to_date(F.concat(text, F.lit("-01-01")), "yyyy-MM-dd")),
-        _when_match(text, SLASHED, F.coalesce(F.try_to_date(month_first, "yyyy-M-d"),
-                                              F.try_to_date(day_first, "yyyy-M-d"))),
-        _when_match(text, NAMED_MONTH, F.try_to_date(F.initcap(F.lower(text)), "MMM d, yyyy")),
-    )
-
-
-def parse_date(c: Column | str) -> Column:
-    """Date of a cell in the first layout that gives a real date, else null."""
-    return date_of_text(present_text(c))
-
-
-def parse_strict_iso_date(c: Column | str) -> Column:
-    """A strict ``yyyy-MM-dd`` text, as given for snapshot dates."""
-    text = F.col(c) if isinstance(c, str) else c
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(text, "yyyy-MM-dd"))
+def parse_date(name: str) -> Column:
+    """Date of a raw cell in the first layout that gives a real date, else null."""
+    return F.expr(date_of_text_sql(f"({present_sql(ident(name))})"))

@@ -4,7 +4,8 @@ The feeds write numbers as free text.  Parsing is strict and the same for
 every cell: full-width digits count as ASCII digits, a single underscore
 between digits is dropped, and only plain decimal syntax is accepted
 (no hex floats, no Java suffixes such as ``1d``, no ``inf`` or ``nan``,
-no thousands separators or currency marks).
+no thousands separators or currency marks).  Expressions are built as SQL
+text (see :mod:`basketindex.functions.text`).
 """
 
 from __future__ import annotations
@@ -12,24 +13,46 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import present_text
+from .text import ident, present_sql, sql_regex, sql_string
 
-FULLWIDTH_DIGITS = "０１２３４５６７８９"
+FULLWIDTH_DIGITS = "".join(chr(0xFF10 + d) for d in range(10))
 ASCII_DIGITS = "0123456789"
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INFINITY = "double('Infinity')"
 
 # Bounds of a signed 64-bit integer as doubles: [-2^63, 2^63).
-_LONG_LOW = -9.223372036854775808e18
-_LONG_HIGH = 9.223372036854775808e18
+_LONG_LOW = "-9.223372036854775808E18D"
+_LONG_HIGH = "9.223372036854775808E18D"
 
 
-def normalise_number_text(present: Column) -> Column:
-    """Full-width digits to ASCII and drop underscores between digits."""
-    ascii_text = F.translate(present, FULLWIDTH_DIGITS, ASCII_DIGITS)
-    return F.when(ascii_text.contains("_"),
-                  F.regexp_replace(ascii_text, r"(?<=[0-9])_(?=[0-9])", "")).otherwise(ascii_text)
+def normalise_number_sql(p: str) -> str:
+    """SQL: full-width digits to ASCII and drop underscores between digits."""
+    ascii_text = f"translate({p}, {sql_string(FULLWIDTH_DIGITS)}, '{ASCII_DIGITS}')"
+    return (f"CASE WHEN instr({ascii_text}, '_') > 0 "
+            f"THEN regexp_replace({ascii_text}, {sql_regex('(?<=[0-9])_(?=[0-9])')}, '') "
+            f"ELSE {ascii_text} END")
+
+
+def long_of_number_sql(n: str) -> str:
+    """SQL: integer value of normalised number text ``n``, else null.
+
+    Exact integers in the signed 64-bit range keep every digit; other
+    decimal text is truncated toward zero if the result fits 64 bits.
+    Written flat so the optimizer has no nested conditionals to copy
+    regular-expression tests into.
+    """
+    d = f"try_cast({n} AS DOUBLE)"
+    return (f"coalesce(CASE WHEN {n} RLIKE {sql_regex(INTEGER_PATTERN)} THEN try_cast({n} AS BIGINT) END, "
+            f"CASE WHEN {n} RLIKE {sql_regex(DECIMAL_PATTERN)} AND abs({d}) < {INFINITY} "
+            f"AND {d} >= {_LONG_LOW} AND {d} < {_LONG_HIGH} THEN try_cast({d} AS BIGINT) END)")
+
+
+def double_of_number_sql(n: str) -> str:
+    """SQL: finite double value of normalised number text ``n``, else null."""
+    d = f"try_cast({n} AS DOUBLE)"
+    return f"CASE WHEN {n} RLIKE {sql_regex(DECIMAL_PATTERN)} AND abs({d}) < {INFINITY} THEN {d} END"
 
 
 def is_finite(x: Column) -> Column:
@@ -45,45 +68,33 @@ def positive_finite(x: Column) -> Column:
     return (x > 0) & (x < F.lit(float("inf")))
 
 
-def long_of_number_text(text: Column) -> Column:
-    """Integer value of normalised number text (see :func:`parse_long`).
+def normalise_number_text(name: str) -> Column:
+    return F.expr(normalise_number_sql(ident(name)))
 
-    Written flat (one cast, one gate per branch) so the optimizer has no
-    nested conditionals to copy regular-expression tests into.
-    """
-    exact = F.when(text.rlike(INTEGER_PATTERN), text.try_cast("long"))
-    as_double = text.try_cast("double")
-    fits = (text.rlike(DECIMAL_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))
-            & (as_double >= _LONG_LOW) & (as_double < _LONG_HIGH))
-    return F.coalesce(exact, F.when(fits, as_double.try_cast("long")))
 
+def long_of_number_text(name: str) -> Column:
+    return F.expr(long_of_number_sql(ident(name)))
 
-def double_of_number_text(text: Column) -> Column:
-    """Finite double value of normalised number text, else null."""
-    as_double = text.try_cast("double")
-    finite = text.rlike(DECIMAL_PATTERN) & (F.abs(as_double) < F.lit(float("inf")))
-    return F.when(finite, as_double)
 
+def double_of_number_text(name: str) -> Column:
+    return F.expr(double_of_number_sql(ident(name)))
 
-def parse_long(c: Column | str) -> Column:
-    """Integer value of a cell, or null when it is missing or bad.
 
-    Exact integers in the signed 64-bit range keep every digit.  Other
-    decimal text is truncated toward zero if the result fits 64 bits.
-    """
-    return long_of_number_text(normalise_number_text(present_text(c)))
+def parse_long(name: str) -> Column:
+    """Integer value of a raw cell, or null when it is missing or bad."""
+    return F.expr(long_of_number_sql(f"({normalise_number_sql('(' + present_sql(ident(name)) + ')')})"))
 
 
-def parse_double(c: Column | str) -> Column:
-    """Finite double value of a cell, or null when it is missing or bad."""
-    return double_of_number_text(normalise_number_text(present_text(c)))
+def parse_double(name: str) -> Column:
+    """Finite double value of a raw cell, or null when it is missing or bad."""
+    return F.expr(double_of_number_sql(f"({normalise_number_sql('(' + present_sql(ident(name)) + ')')})"))
 
 
-def long_or(c: Column | str, default: int | None) -> Column:
-    v = parse_long(c)
+def long_or(name: str, default: int | None) -> Column:
+    v = parse_long(name)
     return v if default is None else F.coalesce(v, F.lit(default).cast("long"))
 
 
-def double_or(c: Column | str, default: float | None) -> Column:
-    v = parse_double(c)
+def double_or(name: str, default: float | None) -> Column:
+    v = parse_double(name)
     return v if default is None else F.coalesce(v, F.lit(default).cast("double"))

@@ -59,20 +59,23 @@ def stage_cells(df: DataFrame, keep: list[str], cells: list[CellKinds]) -> DataF
     raws = [c for c in cells if c.kind == RAW]
 
     def raw(name: str) -> Column:
-        return F.col(name) if name in present_cols else F.lit(None).cast("string")
+        return F.col(name) if name in present_cols else F.lit(None).cast("string").alias(name)
 
+    missing = [s for s in sources if s not in present_cols]
+    if missing:
+        df = df.select("*", *[raw(s) for s in missing])
     keep_cols = [F.col(k) for k in keep]
     raw_cols = [raw(c.source).alias(f"{c.alias}__raw") for c in raws]
     raw_refs = [F.col(f"{c.alias}__raw") for c in raws]
 
     trimmed = df.select(*keep_cols, *raw_cols,
-                        *[trim_cell(raw(s)).alias(f"{s}__t") for s in sources])
+                        *[trim_cell(s).alias(f"{s}__t") for s in sources])
     present = trimmed.select(*keep_cols, *raw_refs,
                              *[present_of_trimmed(f"{s}__t").alias(f"{s}__p") for s in sources])
     numeric = {c.source for c in cells if c.kind in _NUMERIC}
     normalised = present.select(
         *keep_cols, *raw_refs, *[F.col(f"{s}__p") for s in sources],
-        *[normalise_number_text(F.col(f"{s}__p")).alias(f"{s}__n") for s in sources if s in numeric])
+        *[normalise_number_text(f"{s}__p").alias(f"{s}__n") for s in sources if s in numeric])
 
     def typed(c: CellKinds) -> Column:
         if c.kind == RAW:
@@ -80,11 +83,11 @@ def stage_cells(df: DataFrame, keep: list[str], cells: list[CellKinds]) -> DataF
         if c.kind == TEXT:
             value = F.col(f"{c.source}__p")
         elif c.kind == LONG:
-            value = long_of_number_text(F.col(f"{c.source}__n"))
+            value = long_of_number_text(f"{c.source}__n")
         elif c.kind == DOUBLE:
-            value = double_of_number_text(F.col(f"{c.source}__n"))
+            value = double_of_number_text(f"{c.source}__n")
         elif c.kind == DATE:
-            value = date_of_text(F.col(f"{c.source}__p"))
+            value = date_of_text(f"{c.source}__p")
         else:
             raise ValueError(f"unknown cell kind {c.kind!r}")
         if c.default is not None:

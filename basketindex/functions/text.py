@@ -1,9 +1,14 @@
 """Text cleaning as column expressions.
 
-Feed cells arrive as raw text. A cell is trimmed of every Unicode white
+Feed cells arrive as raw text.  A cell is trimmed of every Unicode white
 space character (not only ASCII spaces) and a fixed set of null tokens is
-read as "missing".  Everything here is a native Spark expression, so it runs
-inside whole-stage code generation on the executors.
+read as "missing".
+
+Expressions are written as Spark SQL text and turned into a Column with one
+``F.expr`` call: building the same trees from many ``functions`` calls costs
+one JVM round trip per node, which for the cleaning expressions adds whole
+seconds of driver time to every plan.  Everything still runs as native
+Spark expressions inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -30,38 +35,68 @@ WHITESPACE_CHARS = tuple(
 NULL_TOKENS = ("", "null", "NULL", "None", "none", "nan", "NaN", "NAN", "NA", "#N/A")
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def ident(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal; characters outside printable ASCII as \\uXXXX escapes."""
+    out = []
+    for ch in text:
+        if ch in ("'", "\\") or not (" " <= ch <= "~"):
+            out.append(f"\\u{ord(ch):04x}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def sql_regex(pattern: str) -> str:
+    """A raw SQL string literal for a regular expression (no escape processing)."""
+    if "'" in pattern:
+        raise ValueError("patterns must not contain a single quote")
+    return "r'" + pattern + "'"
+
 
+_WS_SET = ", ".join(sql_string(c) for c in WHITESPACE_CHARS)
+_TOKEN_SET = ", ".join(sql_string(t) for t in NULL_TOKENS)
 
-def trim_cell(c: Column | str) -> Column:
-    """Strip leading and trailing white space; inner text is kept.
+
+def trim_sql(c: str) -> str:
+    """SQL: SQL expression ``c`` without leading and trailing white space.
 
     Most cells carry no padding, so the regular expression only runs when
     the first or last character is white space (a hash-set lookup).
     """
-    cell = _col(c)
-    padded = (F.substring(cell, 1, 1).isin(*WHITESPACE_CHARS)
-              | F.substring(cell, -1, 1).isin(*WHITESPACE_CHARS))
-    return F.when(padded, F.regexp_replace(cell, TRIM_PATTERN, "")).otherwise(cell)
+    return (f"CASE WHEN substring({c}, 1, 1) IN ({_WS_SET}) "
+            f"OR substring({c}, -1, 1) IN ({_WS_SET}) "
+            f"THEN regexp_replace({c}, {sql_regex(TRIM_PATTERN)}, '') ELSE {c} END")
+
+
+def present_of_trimmed_sql(t: str) -> str:
+    """SQL: an already trimmed cell, or null when it is a null token."""
+    return f"CASE WHEN {t} IN ({_TOKEN_SET}) THEN NULL ELSE {t} END"
+
+
+def present_sql(c: str) -> str:
+    return present_of_trimmed_sql(f"({trim_sql(c)})")
 
 
-def missing_after_trim(trimmed: Column) -> Column:
-    """True when an already trimmed cell is null or a null token."""
-    return trimmed.isNull() | trimmed.isin(*NULL_TOKENS)
+def trim_cell(name: str) -> Column:
+    """Column ``name`` without leading and trailing white space."""
+    return F.expr(trim_sql(ident(name)))
 
 
-def present_of_trimmed(trimmed: Column | str) -> Column:
-    """An already trimmed cell, or null when it is missing."""
-    t = _col(trimmed)
-    return F.when(~missing_after_trim(t), t)
+def present_of_trimmed(name: str) -> Column:
+    """Column ``name`` (already trimmed), or null when it is a null token."""
+    return F.expr(present_of_trimmed_sql(ident(name)))
 
 
-def present_text(c: Column | str) -> Column:
+def present_text(name: str) -> Column:
     """Trimmed cell text, or null when the cell is missing."""
-    return present_of_trimmed(trim_cell(c))
+    return F.expr(present_sql(ident(name)))
 
 
-def clean_text(c: Column | str) -> Column:
+def clean_text(name: str) -> Column:
     """Trimmed cell text, with missing cells as the empty string."""
-    return F.coalesce(present_text(c), F.lit(""))
+    return F.expr(f"coalesce({present_sql(ident(name))}, '')")

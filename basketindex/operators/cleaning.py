@@ -70,23 +70,33 @@ def clean_products(products: DataFrame, dt=None) -> DataFrame:
             .where(F.col("product_id") > 0))
 
 
-def typed_price_lines(lines: DataFrame, extra_raw: tuple[str, ...] = ()) -> DataFrame:
+def typed_price_lines(lines: DataFrame, extra_raw: tuple[str, ...] = (),
+                      cells: list[CellKinds] | None = None) -> DataFrame:
     """Typed price cells of raw lines, before the row filter.
 
-    ``lines`` carries ``file_id, line_no, source_path`` and the raw cells;
-    ``extra_raw`` names raw cells to carry along as ``<name>_text``.
+    ``lines`` carries ``file_id, line_no``, usually ``source_path``, and the
+    raw cells; ``extra_raw`` names raw cells to carry along as
+    ``<name>_text``.
     """
-    cells = PRICE_CELLS + [CellKinds(f"{c}_text", c, RAW) for c in extra_raw]
-    return stage_cells(lines, ["file_id", "line_no", "source_path"], cells)
+    chosen = (PRICE_CELLS if cells is None else cells) + \
+        [CellKinds(f"{c}_text", c, RAW) for c in extra_raw]
+    keep = [c for c in ("file_id", "line_no", "source_path") if c in lines.columns]
+    return stage_cells(lines, keep, chosen)
 
 
 def keep_usable_lines(typed: DataFrame) -> DataFrame:
     return typed.where((F.col("product_id") > 0) & F.col("change_date").isNotNull())
 
 
-def typed_distinct_lines(lines: DataFrame) -> DataFrame:
-    """Typed cells of raw lines, one row per ``(file_id, line_no)``, before the row filter."""
-    return distinct_lines(typed_price_lines(lines))
+def typed_distinct_lines(lines: DataFrame, extra_raw: tuple[str, ...] = ()) -> DataFrame:
+    """Typed cells of raw lines, one row per ``(file_id, line_no)``, before the row filter.
+
+    Copies are removed first, on the raw cells; that shuffle spreads the
+    lines over all tasks, and the (regex-heavy) typing then runs after it
+    at full parallelism, whatever the layout of the input files.
+    """
+    wanted = ["file_id", "line_no", "source_path", *[c for c in PRICE_COLUMNS if c in lines.columns]]
+    return typed_price_lines(distinct_lines(lines.select(*wanted)), extra_raw)
 
 
 def usable_rows(typed: DataFrame) -> DataFrame:
@@ -96,13 +106,29 @@ def usable_rows(typed: DataFrame) -> DataFrame:
         "change_date", "source_path")
 
 
+OBSERVATION_COLUMNS = ("file_id", "line_no", "product_id", "category_id", "price", "change_date")
+OBSERVATION_CELLS = [c for c in PRICE_CELLS if c.alias != "name"]
+
+
+def price_observations(lines: DataFrame) -> DataFrame:
+    """The numeric part of the price table: ``file_id, line_no, product_id,
+    category_id, price, change_date`` for kept lines.
+
+    Names and paths are dropped before copies are removed, so the
+    deduplicating shuffle carries only the cells the indices need.
+    """
+    raw = lines.select("file_id", "line_no",
+                       *[c.source for c in OBSERVATION_CELLS if c.source in lines.columns])
+    typed = typed_price_lines(distinct_lines(raw), cells=OBSERVATION_CELLS)
+    return keep_usable_lines(typed).select(*OBSERVATION_COLUMNS)
+
+
 def clean_price_lines(lines: DataFrame) -> DataFrame:
     """Clean raw price lines of loaded files (``source_path`` attached).
 
-    Cells are typed first and copies removed afterwards.  The row filter then
-    sits above the deduplicating aggregate, which keeps Catalyst from pushing
-    date and number predicates back into the parsing expressions, so each
-    cell is parsed once.
+    Copies are removed, then cells typed; the row filter sits above the
+    typing generator, so Catalyst cannot push date and number predicates
+    back into the parsing expressions and each cell is parsed once.
     """
     return usable_rows(typed_distinct_lines(lines))
 
@@ -112,10 +138,15 @@ def clean_prices(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     return clean_price_lines(loaded_lines(price_lines, price_files))
 
 
+def price_observations_of(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
+    """:func:`price_observations` of the lines of loaded files."""
+    return price_observations(loaded_lines(price_lines, price_files))
+
+
 def rejected_price_lines(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
     """Lines of loaded files that cleaning drops, with the first failing reason."""
     lines = loaded_lines(price_lines, price_files)
-    typed = distinct_lines(typed_price_lines(lines, extra_raw=("product_id", "change_date")))
+    typed = typed_distinct_lines(lines, extra_raw=("product_id", "change_date"))
     reason = (F.when(F.col("product_id") <= 0, F.lit(BAD_PRODUCT_ID))
                .when(F.col("change_date").isNull(), F.lit(BAD_CHANGE_DATE)))
     return (typed.select("file_id", "line_no", reason.alias("reason"),

@@ -59,8 +59,15 @@ def loaded_lines(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``: repeats under one key are exact copies."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per ``(file_id, line_no)``.
+
+    Lines repeated under one key are exact copies, so removing equal rows
+    removes the repeats.  A whole-row ``distinct`` is a hash aggregate on
+    the row's values; deduplicating on the key alone would keep the other
+    columns in ``first()`` buffers, which for text columns forces Spark into
+    a sort-based aggregate.
+    """
+    return lines.distinct()
 
 
 def lines_of_loaded_files(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:

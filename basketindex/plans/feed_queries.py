@@ -25,14 +25,19 @@ DEFAULT_BASE_DATE = "2025-05-17"
 
 @dataclass(frozen=True)
 class CleanFeeds:
-    """The three cleaned tables, as lazy DataFrames."""
+    """The three cleaned tables, as lazy DataFrames.
+
+    ``observations`` is the numeric part of ``prices`` (no names or paths),
+    which is all the index computation reads.
+    """
 
     categories: DataFrame
     products: DataFrame
     prices: DataFrame
+    observations: DataFrame
 
     def valid_prices(self) -> DataFrame:
-        return prices.valid_prices(self.prices)
+        return prices.valid_prices(self.observations)
 
     def daily_prices(self) -> DataFrame:
         return prices.daily_geometric_price(self.valid_prices())
@@ -58,6 +63,7 @@ def clean_feeds(feeds: RawFeeds) -> CleanFeeds:
         categories=cleaning.clean_categories(feeds.categories),
         products=cleaning.clean_products(feeds.products),
         prices=cleaning.clean_prices(feeds.price_lines, feeds.price_files),
+        observations=cleaning.price_observations_of(feeds.price_lines, feeds.price_files),
     )
 
 
