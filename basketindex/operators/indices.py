@@ -13,14 +13,14 @@ mean price per (date, product, category) and ``w`` the base snapshot weight:
 
 The pairs are never materialised for the index itself: the base side of a
 product reduces to four numbers (``sum w * sum p0``, ``sum w * count p0``,
-``sum w * sum 1/p0``, pair count), so the join to the current prices is one
-row per product on each side and both levels come out of a single
-grouping-sets aggregate (one shuffle of date-level partial sums).
+``sum w * sum 1/p0``, pair count), computed by a window per product over the
+same daily rows, and both levels come out of a single grouping-sets
+aggregate (one shuffle of date-level partial sums).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import is_finite
@@ -79,17 +79,35 @@ def pair_contributions(daily: DataFrame, basket: DataFrame, base_date, dates=Non
 
     ``dates`` optionally restricts the current side to a list of dates; the
     base side always comes from ``base_date``.
+
+    The daily prices are read once: rows from the base date on are joined to
+    the product's summed basket weights, and a window per product collects
+    the base-date count, sum and reciprocal sum of prices from the same rows.
+    Both the join and the window are keyed by product, so they share one
+    shuffle of the (already aggregated) daily rows.
     """
-    current = daily.where(F.col("change_date") >= _base(base_date))
+    base = _base(base_date)
+    current = daily.where(F.col("change_date") >= base)
     if dates is not None:
-        current = current.where(F.col("change_date").isin([F.lit(d).cast("date") for d in dates]))
-    factors = base_factors(daily, basket, base_date)
-    return current.join(factors, "product_id").select(
+        wanted = [F.lit(d).cast("date") for d in dates]
+        current = current.where(F.col("change_date").isin(wanted) | (F.col("change_date") == base))
+    weights = basket.groupBy("product_id").agg(F.sum("weight").alias("sw"),
+                                               F.count(F.lit(1)).alias("nw"))
+    on_base = F.col("change_date") == base
+    product = Window.partitionBy("product_id")
+    with_base = (current.join(weights, "product_id")
+                 .withColumn("n0", F.count(F.when(on_base, F.lit(1))).over(product))
+                 .withColumn("s0", F.sum(F.when(on_base, F.col("price"))).over(product))
+                 .withColumn("r0", F.sum(F.when(on_base, 1.0 / F.col("price"))).over(product))
+                 .where(F.col("n0") > 0))
+    if dates is not None:
+        with_base = with_base.where(F.col("change_date").isin(wanted))
+    return with_base.select(
         F.col("change_date").alias("date"), "product_id", "category_id",
-        F.col("k_a").alias("a"),
-        (F.col("price") * F.col("k_b")).alias("b"),
-        (F.col("price") * F.col("price") * F.col("k_c")).alias("c"),
-        "pairs",
+        (F.col("sw") * F.col("s0")).alias("a"),
+        (F.col("price") * F.col("sw") * F.col("n0")).alias("b"),
+        (F.col("price") * F.col("price") * F.col("sw") * F.col("r0")).alias("c"),
+        (F.col("nw") * F.col("n0")).alias("pairs"),
     )
 
 
