@@ -96,9 +96,10 @@ def pair_contributions(daily: DataFrame, basket: DataFrame, base_date, dates=Non
     on_base = F.col("change_date") == base
     product = Window.partitionBy("product_id")
     with_base = (current.join(weights, "product_id")
-                 .withColumn("n0", F.count(F.when(on_base, F.lit(1))).over(product))
-                 .withColumn("s0", F.sum(F.when(on_base, F.col("price"))).over(product))
-                 .withColumn("r0", F.sum(F.when(on_base, 1.0 / F.col("price"))).over(product))
+                 .select("*",
+                         F.count(F.when(on_base, F.lit(1))).over(product).alias("n0"),
+                         F.sum(F.when(on_base, F.col("price"))).over(product).alias("s0"),
+                         F.sum(F.when(on_base, 1.0 / F.col("price"))).over(product).alias("r0"))
                  .where(F.col("n0") > 0))
     if dates is not None:
         with_base = with_base.where(F.col("change_date").isin(wanted))
