@@ -148,7 +148,10 @@ def _not_finite(x: F.Column) -> F.Column:
     return ~F.coalesce(is_finite(x), F.lit(False))
 
 
-def guard_reasons(values: DataFrame) -> DataFrame:
+GROUP_KEYS = ("date", "index_level", "category_id")
+
+
+def guard_reasons(values: DataFrame, keys=GROUP_KEYS) -> DataFrame:
     """Why each value is withheld (null when it is kept)."""
     a_ok = F.col("sum_a") > 0
     b_ok = F.col("sum_b") > 0
@@ -163,7 +166,7 @@ def guard_reasons(values: DataFrame) -> DataFrame:
                             F.lit(NONPOSITIVE))
                       .when(_not_finite(F.col("fisher")), F.lit(NOT_FINITE)))
     return values.select(
-        "date", "index_level", "category_id",
+        *keys,
         F.col("laspeyres"), F.col("paasche"), F.col("fisher"),
         lasp_reason.alias("laspeyres_reason"), paas_reason.alias("paasche_reason"),
         fisher_reason.alias("fisher_reason"))
@@ -224,6 +227,59 @@ def compute_index_result(daily: DataFrame, basket: DataFrame, categories: DataFr
     return long_result(named, base_date)
 
 
+def multi_base_index_result(daily: DataFrame, products: DataFrame, categories: DataFrame,
+                            bases: list) -> DataFrame:
+    """The long index result for several base dates at once, in one plan.
+
+    Each daily row is repeated once per base date on or before its date (at
+    most ``len(bases)`` copies), weights come from each base's snapshot, and
+    the per-product base sums and the grouping-sets aggregate simply gain a
+    ``base_date`` key.  The daily prices are computed once for all bases.
+    """
+    if not bases:
+        raise ValueError("at least one base date is needed")
+    base_days = F.array(*[F.lit(b).cast("date") for b in sorted(bases)])
+    tagged = daily.select("*", F.explode(F.filter(base_days, lambda b: b <= F.col("change_date")))
+                          .alias("base_date"))
+    weights = (products.where((F.col("weight") > 0) & (F.col("weight") < F.lit(float("inf"))))
+               .where(F.col("dt").isin([F.lit(b).cast("date") for b in bases]))
+               .groupBy(F.col("dt").alias("base_date"), "product_id")
+               .agg(F.sum("weight").alias("sw"), F.count(F.lit(1)).alias("nw")))
+    on_base = F.col("change_date") == F.col("base_date")
+    product = Window.partitionBy("base_date", "product_id")
+    contributions = (tagged.join(weights, ["base_date", "product_id"])
+                     .select("*",
+                             F.count(F.when(on_base, F.lit(1))).over(product).alias("n0"),
+                             F.sum(F.when(on_base, F.col("price"))).over(product).alias("s0"),
+                             F.sum(F.when(on_base, 1.0 / F.col("price"))).over(product).alias("r0"))
+                     .where(F.col("n0") > 0)
+                     .select("base_date", F.col("change_date").alias("date"), "category_id",
+                             (F.col("sw") * F.col("s0")).alias("a"),
+                             (F.col("price") * F.col("sw") * F.col("n0")).alias("b"),
+                             (F.col("price") * F.col("price") * F.col("sw") * F.col("r0")).alias("c"),
+                             (F.col("nw") * F.col("n0")).alias("pairs")))
+    sums = (contributions
+            .groupingSets([["base_date", "date"], ["base_date", "date", "category_id"]],
+                          "base_date", "date", "category_id")
+            .agg(F.sum("a").alias("sum_a"), F.sum("b").alias("sum_b"),
+                 F.sum("c").alias("sum_c"), F.sum("pairs").alias("pairs"),
+                 F.grouping("category_id").alias("_total")))
+    level = F.when(F.col("_total") == 1, F.lit(LEVEL_TOTAL)).otherwise(F.lit(LEVEL_CATEGORY))
+    sums = sums.select("base_date", "date", level.alias("index_level"),
+                       F.when(F.col("_total") == 1, F.lit(TOTAL_CATEGORY_ID).cast("long"))
+                        .otherwise(F.col("category_id")).alias("category_id"),
+                       "sum_a", "sum_b", "sum_c", "pairs")
+    checked = guard_reasons(raw_values(sums), ("base_date",) + GROUP_KEYS).select(
+        "base_date", *GROUP_KEYS,
+        *[F.when(F.col(f"{t}_reason").isNull(), F.col(t)).alias(t) for t in INDEX_TYPES])
+    named = name_groups(checked, category_names(categories))
+    stacked = named.unpivot(["date", "index_level", "category_id", "category_name", "base_date"],
+                            list(INDEX_TYPES), "index_type", "index_value")
+    return (stacked.where(F.col("index_value").isNotNull())
+            .select("date", "index_level", "category_id", "category_name", "index_type",
+                    "index_value", "base_date"))
+
+
 def matched_coverage(sample: DataFrame) -> DataFrame:
     """Distinct products and pairs behind each (date, level, category) group."""
     return (sample

@@ -235,17 +235,12 @@ def matched_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multi_base_indices(spark: SparkSession, root: str) -> DataFrame:
-    """The full index result against every snapshot date as base, in one job.
+    """The full index result against every snapshot date as base, in one plan.
 
-    Each base date reads only its own snapshot partition and the price days
-    from it on; the per-base plans are unioned so Spark runs them as one job.
+    The snapshot dates are a handful of values (one per product file); the
+    daily prices are aggregated once and shared by all bases.
     """
     clean = clean_feeds(_feeds(spark, root))
-    bases = [r[0] for r in clean.products.select("dt").distinct().orderBy("dt").collect()]
-    results = [clean.index_result(b) for b in bases]
-    if not results:
-        return clean.index_result(DEFAULT_BASE_DATE).limit(0)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    bases = [r[0] for r in clean.products.select("dt").distinct().collect()]
+    return indices.multi_base_index_result(clean.daily_prices(), clean.products,
+                                           clean.categories, bases)
