@@ -156,3 +156,19 @@ def test_latest_recompute_equals_full_result(spark):
     assert latest == {k: v for k, v in full.items() if k[0] == NEXT}
     assert values(jobs.stored_result(store)) == full
     assert math.isclose(full[(NEXT, "total", 0, "fisher")], 0.970605454, abs_tol=5e-9)
+
+
+def test_several_bases_in_one_plan_equal_one_plan_per_base(spark):
+    from basketindex.operators import indices
+
+    products = GOLDEN_PRODUCTS + [(p, c, w, NEXT) for p, c, w, _ in GOLDEN_PRODUCTS]
+    raw = feeds(spark, CATEGORIES, products, golden_lines())
+    clean = clean_feeds(raw)
+    together = indices.multi_base_index_result(clean.daily_prices(), clean.products,
+                                               clean.categories, [BASE, NEXT])
+    one_by_one = clean.index_result(BASE).unionByName(clean.index_result(NEXT))
+    key = lambda r: (r["base_date"], r["date"], r["index_level"], r["category_id"], r["index_type"])
+    got = {key(r): r["index_value"] for r in together.collect()}
+    want = {key(r): r["index_value"] for r in one_by_one.collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-12) for k in want)
