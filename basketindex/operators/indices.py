@@ -280,6 +280,31 @@ def multi_base_index_result(daily: DataFrame, products: DataFrame, categories: D
                     "index_value", "base_date"))
 
 
+def coverage_of_contributions(contributions: DataFrame) -> DataFrame:
+    """Distinct products and pairs behind each group that yields at least one index value.
+
+    One grouping-sets aggregate gives the sums and the coverage together, so
+    the groups kept are exactly those the index result has.
+    """
+    sums = (contributions
+            .groupingSets([["date"], ["date", "category_id"]], "date", "category_id")
+            .agg(F.sum("a").alias("sum_a"), F.sum("b").alias("sum_b"),
+                 F.sum("c").alias("sum_c"), F.sum("pairs").alias("pairs"),
+                 F.countDistinct("product_id").alias("products"),
+                 F.grouping("category_id").alias("_total")))
+    level = F.when(F.col("_total") == 1, F.lit(LEVEL_TOTAL)).otherwise(F.lit(LEVEL_CATEGORY))
+    keyed = sums.select("date", level.alias("index_level"),
+                        F.when(F.col("_total") == 1, F.lit(TOTAL_CATEGORY_ID).cast("long"))
+                         .otherwise(F.col("category_id")).alias("category_id"),
+                        "sum_a", "sum_b", "sum_c", "pairs", "products")
+    checked = guard_reasons(raw_values(keyed), GROUP_KEYS + ("pairs", "products"))
+    kept = F.lit(False)
+    for t in INDEX_TYPES:
+        kept = kept | F.col(f"{t}_reason").isNull()
+    return checked.where(kept).select("date", "index_level", "category_id",
+                                      "products", F.col("pairs").cast("long").alias("pairs"))
+
+
 def matched_coverage(sample: DataFrame) -> DataFrame:
     """Distinct products and pairs behind each (date, level, category) group."""
     return (sample

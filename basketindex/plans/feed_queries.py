@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,11 +176,19 @@ def matched_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_base_date(spark: SparkSession, root: str) -> DataFrame:
-    """Base resolution for the default base and for an early date with no snapshot."""
+    """Base resolution for the default base and for an early date with no snapshot.
+
+    Resolution asks a few small questions of the valid prices; they are kept
+    on the executors while it runs instead of being parsed again for each.
+    """
     clean = clean_feeds(_feeds(spark, root))
-    valid = clean.valid_prices()
-    resolutions = [base_ops.resolve_base(valid, clean.products, b)
-                   for b in (DEFAULT_BASE_DATE, "2025-01-01")]
+    valid = clean.valid_prices().select("product_id", "change_date") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        resolutions = [base_ops.resolve_base(valid, clean.products, b)
+                       for b in (DEFAULT_BASE_DATE, "2025-01-01")]
+    finally:
+        valid.unpersist()
     return base_ops.resolutions_frame(spark, resolutions)
 
 
@@ -228,10 +237,9 @@ def degenerate_guards(spark: SparkSession, root: str) -> DataFrame:
 def matched_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Products and pairs behind each computed index group."""
     clean = clean_feeds(_feeds(spark, root))
-    coverage = indices.matched_coverage(clean.matched_sample(DEFAULT_BASE_DATE))
-    computed = (clean.index_result(DEFAULT_BASE_DATE)
-                .select("date", "index_level", "category_id").distinct())
-    return coverage.join(computed, ["date", "index_level", "category_id"], "left_semi")
+    contributions = indices.pair_contributions(clean.daily_prices(), clean.basket(DEFAULT_BASE_DATE),
+                                               DEFAULT_BASE_DATE)
+    return indices.coverage_of_contributions(contributions)
 
 
 def multi_base_indices(spark: SparkSession, root: str) -> DataFrame:
