@@ -90,9 +90,9 @@ def test_index_export_round_trip(spark, golden, tmp_path):
     jobs.full_import(golden, store)
     result = jobs.compute_indices_all(store, BASE)
     folder = str(tmp_path / "indices")
-    export.export_indices_csv(result, folder, BASE, NEXT)
+    written = export.export_indices_csv(result, folder, BASE, NEXT)
     files = [p for p in (tmp_path / "indices").iterdir() if p.name.endswith(".csv")]
-    assert len(files) == 1
+    assert [p.name for p in files] == ["indices.csv"] and written.endswith("indices.csv")
     assert files[0].read_bytes().startswith("﻿date,index_level".encode("utf-8"))
     back = export.read_indices_csv(spark, folder)
     assert values(back) == values(result)
