@@ -18,10 +18,9 @@ from ..functions.staging import DATE, DOUBLE, LONG, TEXT, CellKinds, stage_cells
 from ..operators import base_date as base_ops
 from ..operators import basket as basket_ops
 from ..operators import cleaning, files, indices, prices
-from ..schemas import LEVEL_CATEGORY, LEVEL_TOTAL
+from ..schemas import DEFAULT_BASE_DATE, LEVEL_CATEGORY, LEVEL_TOTAL
 from ..sources import RawFeeds, read_feed_tables
 
-DEFAULT_BASE_DATE = "2025-05-17"
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from ..operators import base_date as base_ops
 from ..operators import basket as basket_ops
 from ..operators import cleaning, files, indices, prices
-from ..schemas import RESULT_COLUMNS
+from ..schemas import DEFAULT_BASE_DATE, RESULT_COLUMNS
 from ..sources import RawFeeds
 from .store import REPORTED_TABLES, Store
 
-DEFAULT_BASE_DATE = "2025-05-17"
 
 
 class ComputeError(RuntimeError):

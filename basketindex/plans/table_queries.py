@@ -10,7 +10,6 @@ their own; reports share one stored result per landing folder and session.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import indices, reports
 from ..schemas import (CLEAN_CATEGORY_COLUMNS, CLEAN_PRICE_COLUMNS, CLEAN_PRODUCT_COLUMNS,

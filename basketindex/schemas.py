@@ -9,6 +9,9 @@ PRICE_COLUMNS = ("product_id", "category_id", "name", "price", "change_date")
 CATEGORY_COLUMNS = ("category_id", "category", "hierarchy", "weight", "price", "parent")
 PRODUCT_COLUMNS = ("product_id", "category_id", "name", "weight", "price", "change_count")
 
+# Base date of the index when none is given.
+DEFAULT_BASE_DATE = "2025-05-17"
+
 INDEX_TYPES = ("laspeyres", "paasche", "fisher")
 LEVEL_TOTAL = "total"
 LEVEL_CATEGORY = "category"

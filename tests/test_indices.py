@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketindex.operators import base_date as base_ops
 from basketindex.plans import jobs
