@@ -62,6 +62,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _ddl_columns(table: str) -> str:
+    if table not in TABLE_SCHEMAS:
+        raise ValueError(f"unknown table {table!r}; known: {', '.join(TABLES)}")
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMAS[table].fields)
 
 
@@ -76,6 +78,8 @@ class Store:
     # --- catalog --------------------------------------------------------
 
     def location(self, table: str) -> str:
+        if table not in TABLE_SCHEMAS:
+            raise ValueError(f"unknown table {table!r}; known: {', '.join(TABLES)}")
         return f"{self.root}/{table}"
 
     def name(self, table: str) -> str:

@@ -114,3 +114,9 @@ def test_clean_table_export_round_trip(spark, tmp_path):
     folder = export.export_tables_csv({"product_price": table}, str(tmp_path))["product_price"]
     back = export.read_csv(spark, folder, table.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, table.collect()), key=str)
+
+
+def test_unknown_table_is_refused(spark):
+    store = _store(spark, "test-unknown")
+    with pytest.raises(ValueError):
+        store.ensure_tables(["prices_2024"])
