@@ -59,6 +59,7 @@ class CleanFeeds:
 
 
 def clean_feeds(feeds: RawFeeds) -> CleanFeeds:
+    """Clean the raw feeds into the category, product and price tables (lazily)."""
     return CleanFeeds(
         categories=cleaning.clean_categories(feeds.categories),
         products=cleaning.clean_products(feeds.products),
@@ -114,32 +115,39 @@ def coerce_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The category table: typed columns, defaults, positive ids only."""
     return cleaning.clean_categories(_feeds(spark, root).categories)
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
+    """The product table: every snapshot row with a positive id, under its snapshot date."""
     return cleaning.clean_products(_feeds(spark, root).products)
 
 
 def clean_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The price table: lines of loaded files with a usable id and date."""
     feeds = _feeds(spark, root)
     return cleaning.clean_prices(feeds.price_lines, feeds.price_files)
 
 
 def rejected_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of loaded files that cleaning drops, with the reason."""
     feeds = _feeds(spark, root)
     return cleaning.rejected_price_lines(feeds.price_lines, feeds.price_files)
 
 
 def snapshot_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Products listed more than once in one snapshot, with their weights."""
     return basket_ops.snapshot_duplicates(cleaning.clean_products(_feeds(spark, root).products))
 
 
 def price_file_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Which delivered files a load reads: CSV paths, earliest delivery of each."""
     return files.select_price_files(_feeds(spark, root).price_files)
 
 
 def price_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept and business date per loaded price file."""
     feeds = _feeds(spark, root)
     loaded = files.loaded_files(feeds.price_files)
     raw = files.loaded_lines(feeds.price_lines, feeds.price_files)
@@ -150,27 +158,33 @@ def price_load_report(spark: SparkSession, root: str) -> DataFrame:
 # --- prices and basket ----------------------------------------------------
 
 def valid_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price observations usable in an index (non-null, finite, above zero)."""
     return (clean_feeds(_feeds(spark, root)).valid_prices()
             .select("file_id", "line_no", "product_id", "category_id", "change_date", "price"))
 
 
 def price_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """First and last date with a valid price."""
     return prices.price_date_range(clean_feeds(_feeds(spark, root)).valid_prices())
 
 
 def daily_geometric_price(spark: SparkSession, root: str) -> DataFrame:
+    """Geometric mean price per day, product and category."""
     return clean_feeds(_feeds(spark, root)).daily_prices()
 
 
 def product_category_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Products priced under more than one category on the same day."""
     return prices.product_category_conflicts(clean_feeds(_feeds(spark, root)).valid_prices())
 
 
 def base_basket(spark: SparkSession, root: str) -> DataFrame:
+    """Products and weights of the snapshot dated on the base date."""
     return clean_feeds(_feeds(spark, root)).basket(DEFAULT_BASE_DATE)
 
 
 def matched_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Every (current price, base weight, base price) pair from the base date on."""
     return clean_feeds(_feeds(spark, root)).matched_sample(DEFAULT_BASE_DATE)
 
 
@@ -205,26 +219,32 @@ def _one_index(spark: SparkSession, root: str, level: str, index_type: str) -> D
 
 
 def laspeyres_total(spark: SparkSession, root: str) -> DataFrame:
+    """Overall Laspeyres index per date."""
     return _one_index(spark, root, LEVEL_TOTAL, "laspeyres")
 
 
 def paasche_total(spark: SparkSession, root: str) -> DataFrame:
+    """Overall Paasche index per date."""
     return _one_index(spark, root, LEVEL_TOTAL, "paasche")
 
 
 def fisher_total(spark: SparkSession, root: str) -> DataFrame:
+    """Overall Fisher index per date."""
     return _one_index(spark, root, LEVEL_TOTAL, "fisher")
 
 
 def laspeyres_category(spark: SparkSession, root: str) -> DataFrame:
+    """Laspeyres index per date and category."""
     return _one_index(spark, root, LEVEL_CATEGORY, "laspeyres")
 
 
 def paasche_category(spark: SparkSession, root: str) -> DataFrame:
+    """Paasche index per date and category."""
     return _one_index(spark, root, LEVEL_CATEGORY, "paasche")
 
 
 def fisher_category(spark: SparkSession, root: str) -> DataFrame:
+    """Fisher index per date and category."""
     return _one_index(spark, root, LEVEL_CATEGORY, "fisher")
 
 

@@ -57,6 +57,7 @@ def standard_store(spark: SparkSession, root: str) -> Store:
 
 
 def stored_result(spark: SparkSession, root: str) -> DataFrame:
+    """The stored index result of the shared warehouse for a landing folder."""
     return jobs.stored_result(standard_store(spark, root))
 
 
@@ -68,19 +69,23 @@ def full_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the category table from the category feed; its rows."""
     return jobs.import_categories(_feeds(spark, root), _fresh_store(spark, "categories"))
 
 
 def import_product_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the base-date snapshot, replacing that date only; its rows."""
     store = _fresh_store(spark, "snapshot")
     return jobs.import_product_snapshot(_feeds(spark, root), store, BASE_DATE)
 
 
 def import_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Load every pending price file; rows loaded and the last business date."""
     return jobs.import_prices(_feeds(spark, root), _fresh_store(spark, "prices"))
 
 
 def import_prices_for_date(spark: SparkSession, root: str) -> DataFrame:
+    """Load the single price file named for the base date."""
     store = _fresh_store(spark, "prices-day")
     return jobs.import_prices_for_date(_feeds(spark, root), store, BASE_DATE)
 
@@ -109,12 +114,14 @@ def verify_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- computes -------------------------------------------------------------
 
 def compute_indices_all(spark: SparkSession, root: str) -> DataFrame:
+    """Full import, then every index from the resolved base, stored."""
     store = _fresh_store(spark, "compute")
     jobs.full_import(_feeds(spark, root), store)
     return jobs.compute_indices_all(store, BASE_DATE)
 
 
 def compute_indices_for_date(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute one day after a full compute; that day's rows."""
     store = _fresh_store(spark, "compute-day")
     jobs.full_import(_feeds(spark, root), store)
     jobs.compute_indices_all(store, BASE_DATE)
@@ -122,12 +129,14 @@ def compute_indices_for_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compute_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute the latest day with a valid price; its rows."""
     store = _fresh_store(spark, "compute-latest")
     jobs.full_import(_feeds(spark, root), store)
     return jobs.compute_latest(store, BASE_DATE)
 
 
 def run_full_job(spark: SparkSession, root: str) -> DataFrame:
+    """Import, compute and report table counts as one run."""
     return jobs.run_full_job(_feeds(spark, root), _fresh_store(spark, "full-job"), BASE_DATE)
 
 
@@ -162,6 +171,7 @@ def recompute_affected_dates(spark: SparkSession, root: str) -> DataFrame:
 # --- exports --------------------------------------------------------------
 
 def export_indices_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the stored indices of a date range as one CSV file; read back."""
     store = standard_store(spark, root)
     folder = f"{store.root}/exports/indices_20250517_20250630"
     export.export_indices_csv(jobs.stored_result(store), folder, BASE_DATE, "2025-06-30")
@@ -169,6 +179,7 @@ def export_indices_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_clean_tables_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean tables as CSV; records read back per table."""
     store = standard_store(spark, root)
     tables = {
         "category": store.read("category").select(*CLEAN_CATEGORY_COLUMNS),
@@ -183,61 +194,76 @@ def export_clean_tables_csv(spark: SparkSession, root: str) -> DataFrame:
 # --- reports over the stored result ----------------------------------------
 
 def fisher_from_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Fisher values derived from stored Laspeyres and Paasche rows."""
     return indices.fisher_from_stored(stored_result(spark, root))
 
 
 def index_order_check(spark: SparkSession, root: str) -> DataFrame:
+    """Groups where Paasche >= Fisher >= Laspeyres fails (none expected)."""
     return indices.index_order_violations(stored_result(spark, root))
 
 
 def result_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows and distinct dates."""
     return reports.result_summary(stored_result(spark, root))
 
 
 def result_date_range(spark: SparkSession, root: str) -> DataFrame:
+    """First and last stored date."""
     return reports.result_date_range(stored_result(spark, root))
 
 
 def type_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stored overall rows per index type."""
     return reports.type_counts(stored_result(spark, root))
 
 
 def available_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Categories with category-level results, with names."""
     return reports.available_categories(stored_result(spark, root))
 
 
 def result_slice(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows of one category, a date range and two index types."""
     return reports.result_slice(stored_result(spark, root), LEVEL_CATEGORY, EXAMPLE_CATEGORY,
                                 "2025-05-20", EXAMPLE_DAY, ["laspeyres", "fisher"])
 
 
 def total_trend_table(spark: SparkSession, root: str) -> DataFrame:
+    """Overall series, one row per date and a column per index type."""
     return reports.trend_table(stored_result(spark, root), LEVEL_TOTAL, 0)
 
 
 def category_trend_table(spark: SparkSession, root: str) -> DataFrame:
+    """One category's series, one row per date and a column per index type."""
     return reports.trend_table(stored_result(spark, root), LEVEL_CATEGORY, EXAMPLE_CATEGORY)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with the highest latest Fisher value."""
     return reports.top_categories(stored_result(spark, root), "fisher", 5)
 
 
 def category_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Fisher series of the top five categories, one row per date and category."""
     return reports.category_comparison(stored_result(spark, root), "fisher", 5)
 
 
 def result_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 stored rows in a fixed order."""
     return reports.result_preview(stored_result(spark, root), 100)
 
 
 def total_series(spark: SparkSession, root: str) -> DataFrame:
+    """Overall Fisher series."""
     return reports.total_series(stored_result(spark, root))
 
 
 def category_series(spark: SparkSession, root: str) -> DataFrame:
+    """One category's Fisher series."""
     return reports.series(stored_result(spark, root), LEVEL_CATEGORY, EXAMPLE_CATEGORY)
 
 
 def series_head_tail(spark: SparkSession, root: str) -> DataFrame:
+    """First and last five points of the overall Fisher series."""
     return reports.series_head_tail(reports.total_series(stored_result(spark, root)), 5)
