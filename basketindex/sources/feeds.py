@@ -26,6 +26,19 @@ from pyspark.sql import functions as F
 
 FEED_TABLES = ("category_feed", "product_snapshots", "price_files", "price_lines")
 
+# Column layout of the landing tables.  Declaring it spares Spark a schema
+# inference job per table and fails fast on a table delivered in another shape.
+FEED_SCHEMAS = {
+    "category_feed": "category_id string, category string, hierarchy string, weight string, "
+                     "price string, parent string",
+    "product_snapshots": "product_id string, category_id string, name string, weight string, "
+                         "price string, change_count string, dt date",
+    "price_files": "file_id bigint, path string, encoding string, header string, "
+                   "arrived_at timestamp_ntz",
+    "price_lines": "product_id string, category_id string, name string, price string, "
+                   "change_date string, store_code string, file_id bigint, line_no int",
+}
+
 
 @dataclass(frozen=True)
 class RawFeeds:
@@ -46,7 +59,7 @@ def table_path(root: str, name: str) -> str:
 def read_feed_tables(spark: SparkSession, root: str) -> RawFeeds:
     """Read the four landing tables stored as ``<root>/<name>.parquet``."""
     def read(name: str) -> DataFrame:
-        return spark.read.parquet(table_path(root, name))
+        return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(root, name))
 
     return RawFeeds(
         categories=read("category_feed"),
