@@ -3,10 +3,11 @@
 Documents are rows and n-grams columns of a sparse incidence matrix. Its product
 with its transpose holds the overlap of every two documents. Only a part of it is
 needed: if two sets reach the similarity, they share one of the rarest n-grams of
-each, so a document enters only the columns of its rarest n-grams, just enough of
-them for that to hold. The matrix is cut into blocks of columns that Spark spreads
-over the tasks. Pairs whose sizes already rule the similarity out are discarded, and
-the overlaps of the others are counted over their whole sets.
+each, so a document enters only the columns of its rarest n-grams. A few more columns
+than that needs make sure that such sets meet in a tenth of their size. The matrix is cut
+into blocks of columns that Spark spreads over the tasks; the overlaps that they count are
+added up, and what stays below the bound for its size is discarded. The overlaps
+of the others are then counted over their whole sets.
 
 How rare an n-gram is comes from counts over all documents in a table of fixed size.
 Any order gives the same links; a good one keeps the columns short. Documents with
@@ -30,6 +31,8 @@ from basketindex.llm.storage import saved
 
 COUNTERS = 1 << 20
 SLICE = 1 << 14
+#: One in so many n-grams of a set is an extra column.
+EXTRA = 10
 BLOCK_ENTRIES = 1_500_000
 
 
@@ -46,18 +49,22 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     profile = saved(texts.mapInArrow(_profile(shingle_words), "id long, n long, set_key long, slice int, counts binary"))
     rare, total = _rarity(profile.filter("slice is not null"))
     profile = profile.filter("slice is null").select("id", "n", "set_key")
-    blocks = 1 + total * (110 - percent) // 100 // BLOCK_ENTRIES
-    columns = saved(
+    blocks = 1 + total * (100 - percent + 100 // EXTRA) // 100 // BLOCK_ENTRIES
+    shared = saved(
         texts.select("text").mapInArrow(_incidence(shingle_words, percent, blocks, rare),
                                         "block int, grams binary, members binary, sets binary, sizes binary")
-        .groupBy("block").applyInArrow(_shared_columns, "column long, set_key long, n long, lead long, lead_n long"))
+        .groupBy("block").applyInArrow(_shared_columns, "column long, set_key long, n long, overlap long"))
+    # A partner has at least this share of the set's size, and so many extra columns.
+    able = shared.groupBy("set_key", "n").agg(F.sum("overlap").alias("met")).filter(f"met > {percent} * n div {100 * EXTRA}")
+    columns = saved(shared.join(able.select("set_key"), "set_key", "left_semi").select("column", "set_key", "n").distinct())
 
     members = columns.select("set_key").distinct()
     one_each = profile.join(members, "set_key").groupBy("set_key").agg(F.min("id").alias("id"))
-    sets = saved(texts.join(one_each, "id").dropDuplicates(["set_key"]).select("set_key", "text")
-                 .mapInArrow(_sets(shingle_words), "set_key long, grams binary"))
+    sets = saved(texts.join(one_each, "id").select("set_key", "text").mapInArrow(_sets(shingle_words), "set_key long, grams binary"))
     close = f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"
-    pairs = columns.filter("set_key != lead").selectExpr("lead a", "set_key b", "lead_n a_n", "n b_n").filter(close)
+    leads = columns.groupBy("column").agg(F.min(F.struct("set_key", "n")).alias("lead"))
+    pairs = (columns.join(leads, "column").filter("set_key != lead.set_key")
+             .selectExpr("lead.set_key a", "set_key b", "lead.n a_n", "n b_n").filter(close))
     links = saved(_linked(pairs, sets, percent))
     roots = connected_components(links)
 
@@ -149,8 +156,8 @@ def _incidence(size: int, percent: int, blocks: int, rare):
                     row, grams = row[order], grams[order]
                     counted = np.bincount(row, minlength=len(size_of))
                     place = np.arange(len(row)) - (np.cumsum(counted) - counted)[row]
-                    # A partner lacks at most this share of the set, so one more n-gram is enough to meet it.
-                    keep = place <= (100 - percent) * size_of[row] // 100
+                    # A partner lacks at most this share of the set, so it is met in the columns beyond that.
+                    keep = place <= (100 - percent) * size_of[row] // 100 + size_of[row] // EXTRA
                     row, grams = row[keep], grams[keep]
                     block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
                     order = np.argsort(block, kind="stable")
@@ -164,7 +171,7 @@ def _incidence(size: int, percent: int, blocks: int, rare):
 
 
 def _shared_columns(block: pa.Table) -> pa.Table:
-    """Columns with two members or more, each list of members once; the lead is the member with the smallest key."""
+    """Columns with two members or more; those with the same members are one, with their number as ``overlap``."""
     grams = w.unpacked(block["grams"], np.uint64)
     keys, sizes = w.unpacked(block["sets"], np.int64), w.unpacked(block["sizes"], np.int64)
     shift = np.cumsum([0] + [len(x.as_py()) // 8 for x in block["sets"]])[:-1]
@@ -184,11 +191,12 @@ def _shared_columns(block: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.diff(grams, prepend=~grams[:1])) if len(grams) else np.zeros(0, np.int64)
     count = np.diff(start, append=len(grams))
     names = w.sequence_hashes(key.view(np.uint64), start, start + count)
-    first = np.zeros(len(start), bool)
-    first[np.unique(names, return_index=True)[1]] = True
-    keep = np.repeat(first & (count > 1), count)
-    return pa.table({"column": np.repeat(names, count)[keep].view(np.int64), "set_key": key[keep], "n": n[keep],
-                     "lead": np.repeat(key[start], count)[keep], "lead_n": np.repeat(n[start], count)[keep]})
+    _, first, alike = np.unique(names, return_index=True, return_counts=True)
+    overlap = np.zeros(len(start), np.int64)
+    overlap[first] = alike
+    overlap = np.repeat(np.where(count > 1, overlap, 0), count)
+    keep = overlap > 0
+    return pa.table({"column": np.repeat(names, count)[keep].view(np.int64), "set_key": key[keep], "n": n[keep], "overlap": overlap[keep]})
 
 
 def _sets(size: int):
