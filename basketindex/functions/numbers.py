@@ -20,12 +20,10 @@ ASCII_DIGITS = "0123456789"
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+POINT_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
+EXPONENT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+$"
 INFINITY = "double('Infinity')"
 
-# Bounds of a signed 64-bit integer as doubles: [-2^63, 2^63).
-_LONG_LOW = "-9.223372036854775808E18D"
-_LONG_HIGH = "9.223372036854775808E18D"
-
 
 def normalise_number_sql(p: str) -> str:
     """SQL: full-width digits to ASCII and drop underscores between digits."""
@@ -38,15 +36,19 @@ def normalise_number_sql(p: str) -> str:
 def long_of_number_sql(n: str) -> str:
     """SQL: integer value of normalised number text ``n``, else null.
 
-    Exact integers in the signed 64-bit range keep every digit; other
-    decimal text is truncated toward zero if the result fits 64 bits.
+    Every number is truncated toward zero if the result fits 64 bits. Text
+    with a decimal point keeps the digits before it, and text with an
+    exponent goes through a decimal, so no digit is lost to a double.
     Written flat so the optimizer has no nested conditionals to copy
     regular-expression tests into.
     """
     d = f"try_cast({n} AS DOUBLE)"
+    whole = f"substring_index({n}, '.', 1)"
     return (f"coalesce(CASE WHEN {n} RLIKE {sql_regex(INTEGER_PATTERN)} THEN try_cast({n} AS BIGINT) END, "
-            f"CASE WHEN {n} RLIKE {sql_regex(DECIMAL_PATTERN)} AND abs({d}) < {INFINITY} "
-            f"AND {d} >= {_LONG_LOW} AND {d} < {_LONG_HIGH} THEN try_cast({d} AS BIGINT) END)")
+            f"CASE WHEN {n} RLIKE {sql_regex(POINT_PATTERN)} "
+            f"THEN try_cast(if({whole} IN ('', '+', '-'), '0', {whole}) AS BIGINT) END, "
+            f"CASE WHEN {n} RLIKE {sql_regex(EXPONENT_PATTERN)} "
+            f"THEN if(abs({d}) < 1, 0L, try_cast(try_cast({n} AS DECIMAL(38, 18)) AS BIGINT)) END)")
 
 
 def double_of_number_sql(n: str) -> str:
@@ -88,13 +90,3 @@ def parse_long(name: str) -> Column:
 def parse_double(name: str) -> Column:
     """Finite double value of a raw cell, or null when it is missing or bad."""
     return F.expr(double_of_number_sql(f"({normalise_number_sql('(' + present_sql(ident(name)) + ')')})"))
-
-
-def long_or(name: str, default: int | None) -> Column:
-    v = parse_long(name)
-    return v if default is None else F.coalesce(v, F.lit(default).cast("long"))
-
-
-def double_or(name: str, default: float | None) -> Column:
-    v = parse_double(name)
-    return v if default is None else F.coalesce(v, F.lit(default).cast("double"))

@@ -58,7 +58,7 @@ PRICE_CELLS = [
 def clean_categories(categories: DataFrame) -> DataFrame:
     """Typed category rows; only rows with a positive id survive."""
     typed = stage_cells(categories, [], CATEGORY_CELLS)
-    return (typed.withColumn("hierarchy", F.col("hierarchy").cast("int"))
+    return (typed.withColumn("hierarchy", F.coalesce(F.col("hierarchy").try_cast("int"), F.lit(0)))
             .where(F.col("category_id") > 0))
 
 

@@ -9,6 +9,7 @@ replace the dates they produce.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark import StorageLevel
@@ -22,6 +23,7 @@ from ..schemas import DEFAULT_BASE_DATE, RESULT_COLUMNS
 from ..sources import RawFeeds
 from .store import REPORTED_TABLES, Store
 
+log = logging.getLogger(__name__)
 
 
 class ComputeError(RuntimeError):
@@ -83,8 +85,8 @@ def load_price_files(feeds: RawFeeds, store: Store, selected: DataFrame | None =
     the executors (memory, spilling to disk) for the two writes that follow:
     rows go to ``product_price`` under a new load id first, and the ledger
     rows that make them visible are written last.  A stop in between leaves
-    nothing visible and a rerun loads the files again.  Files without a
-    business date have no usable lines, so skipping them loses nothing.
+    nothing visible and a rerun loads the files again.  A file without any
+    line is reported with no rows but not committed: its lines may still land.
     """
     store.ensure_tables()
     deliveries = feeds.price_files if selected is None else selected
@@ -97,25 +99,32 @@ def load_price_files(feeds: RawFeeds, store: Store, selected: DataFrame | None =
     try:
         rows = cleaning.usable_rows(typed).withColumn("load_id", F.lit(load_id))
         store.append("product_price", _stamp(rows, "load_time"))
-        report = files.price_load_report_from_typed(pending, typed)
+        present = pending.join(typed.select("file_id").distinct(), "file_id", "left_semi")
+        report = files.price_load_report_from_typed(present, typed)
         ledger = report.select(F.col("path").alias("source_path"), "file_id",
                                F.lit(load_id).alias("load_id"), "kept_rows", "business_date")
         store.append("price_loads", _stamp(ledger, "load_time"))
     finally:
         typed.unpersist()
         pending.unpersist()
-    return store.read("price_loads").where(F.col("load_id") == load_id)
+    loaded = store.read("price_loads").where(F.col("load_id") == load_id)
+    without_lines = _pending_files(feeds.with_price_files(deliveries), store).select(
+        F.col("path").alias("source_path"), "file_id", F.lit(load_id).alias("load_id"), F.lit(0).cast("long").alias("kept_rows"),
+        files.file_name_date(F.col("path")).alias("business_date"))
+    return loaded.unionByName(without_lines, allowMissingColumns=True)
 
 
 def import_prices(feeds: RawFeeds, store: Store, selected: DataFrame | None = None) -> DataFrame:
     """Load pending price files; one row ``total_rows, last_date`` for this load."""
-    ledger = load_price_files(feeds, store, selected)
-    summary = ledger.agg(
+    return _load_summary(load_price_files(feeds, store, selected))
+
+
+def _load_summary(ledger: DataFrame) -> DataFrame:
+    return ledger.agg(
         F.coalesce(F.sum("kept_rows"), F.lit(0)).cast("long").alias("total_rows"),
         F.max_by(F.when(F.col("business_date").isNotNull(), F.col("business_date")),
                  F.when(F.col("business_date").isNotNull(), F.col("source_path")))
          .alias("last_date"))
-    return summary
 
 
 def import_prices_for_date(feeds: RawFeeds, store: Store, day: str,
@@ -123,13 +132,15 @@ def import_prices_for_date(feeds: RawFeeds, store: Store, day: str,
     """Load the single file ``<folder>/daily_prices_YYYYMMDD.csv`` of one date.
 
     Raises ``FileNotFoundError`` (and writes nothing) when no such file was
-    delivered.
+    delivered.  A rerun loads nothing and reports the file as it was loaded.
     """
     key = f"{folder}/daily_prices_{dt.date.fromisoformat(day).strftime('%Y%m%d')}.csv"
     deliveries = feeds.price_files.where(F.col("path") == key)
     if deliveries.limit(1).count() == 0:
         raise FileNotFoundError(key)
-    return import_prices(feeds, store, deliveries)
+    report = load_price_files(feeds, store, deliveries)
+    committed = store.read("price_loads").where(F.col("source_path") == key)
+    return _load_summary(committed if committed.limit(1).count() else report)
 
 
 def full_import(feeds: RawFeeds, store: Store) -> DataFrame:
@@ -137,8 +148,9 @@ def full_import(feeds: RawFeeds, store: Store) -> DataFrame:
     store.ensure_tables()
     import_categories(feeds, store)
     import_all_products(feeds, store)
-    store.overwrite("product_price", store.empty("product_price"))
+    # The ledger goes first: after a stop in between, every file counts as pending again.
     store.overwrite("price_loads", store.empty("price_loads"))
+    store.overwrite("product_price", store.empty("product_price"))
     load_price_files(feeds, store)
     return _union_all([store.count_rows(t) for t in ("category", "product_full", "product_price")]) \
         .withColumnRenamed("row_count", "rows")
@@ -146,6 +158,7 @@ def full_import(feeds: RawFeeds, store: Store) -> DataFrame:
 
 def verify_counts(store: Store) -> DataFrame:
     """Rows per stored table, -1 for a table that does not exist."""
+    store.open_tables()
     return _union_all([store.count_rows(t) for t in REPORTED_TABLES])
 
 
@@ -178,14 +191,28 @@ def compute_indices_all(store: Store, base_date: str = DEFAULT_BASE_DATE,
     resolution = resolve_stored_base(store, base_date)
     if not resolution.usable:
         raise ComputeError(f"cannot compute indices: {resolution}")
+    included = [r[0] for r in _loads_to_compute(store).collect()]
     rows = _index_rows(store, resolution.resolved_base)
     if recompute:
         store.overwrite("index_result", rows)
     else:
         store.overwrite_partitions("index_result", rows)
+    _mark_computed(store, included)
+    written = stored_result(store).agg(F.count(F.lit(1)), F.countDistinct("date")).first()
+    log.info("index_result holds %d rows over %d dates", *written)
     return stored_result(store)
 
 
+def _loads_to_compute(store: Store) -> DataFrame:
+    """Ids of committed price loads that the stored indices don't include yet."""
+    return store.read("price_loads").select("load_id").distinct().join(store.read("computed_loads"), "load_id", "left_anti")
+
+
+def _mark_computed(store: Store, load_ids: list[str]) -> None:
+    if load_ids:
+        store.append("computed_loads", store.spark.createDataFrame([(x,) for x in load_ids], "load_id string"))
+
+
 def compute_indices_for_dates(store: Store, days: list, base_date: str = DEFAULT_BASE_DATE) -> None:
     """Recompute the given dates (base prices still from the base date) and replace them.
 
@@ -223,6 +250,7 @@ def compute_indices_for_date(store: Store, day: str, base_date: str = DEFAULT_BA
 
 def compute_latest(store: Store, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Recompute the latest date with a valid price; nothing when there is none."""
+    store.open_tables()
     latest = prices.price_date_range(prices.valid_prices(store.committed_prices())).first()["max_date"]
     if latest is None:
         return stored_result(store).limit(0)
@@ -230,8 +258,13 @@ def compute_latest(store: Store, base_date: str = DEFAULT_BASE_DATE) -> DataFram
 
 
 def replace_result_date(store: Store, day: str, rows: DataFrame | None = None) -> DataFrame:
-    """Replace the stored rows of one date (with nothing when ``rows`` is None)."""
+    """Replace the stored rows of one date (with nothing when ``rows`` is None).
+
+    Raises ``ValueError`` and changes nothing when ``rows`` holds any other date.
+    """
     store.ensure_tables()
+    if rows is not None and rows.where(~F.col("date").eqNullSafe(F.lit(day).cast("date"))).limit(1).count():
+        raise ValueError(f"rows of other dates than {day}")
     replacement = rows if rows is not None else store.empty("index_result")
     store.replace_partition("index_result", day, replacement)
     return stored_result(store)
@@ -242,7 +275,8 @@ def recompute_after_load(store: Store, ledger: DataFrame,
     """Recompute the dates that the files of a load touched; return those dates.
 
     Touched dates are the dates from the base on with a valid price from the
-    load (``ledger``: its rows in ``price_loads``).  New base-date prices, or
+    load (``ledger``: its rows in ``price_loads``) or from an earlier load that
+    was stopped before its dates were recomputed.  New base-date prices, or
     a resolved base that differs from the stored one, move every date, so
     then everything is recomputed.  With ``fixed_base`` nothing is computed
     until the requested base itself is usable (a stream that has not yet
@@ -252,7 +286,8 @@ def recompute_after_load(store: Store, ledger: DataFrame,
     requested = dt.date.fromisoformat(str(base_date))
     resolution = resolve_stored_base(store, base_date)
     base = resolution.resolved_base if resolution.usable else requested
-    loads = ledger.select("load_id").distinct()
+    open_loads = [r[0] for r in _loads_to_compute(store).collect()]
+    loads = ledger.select("load_id").union(_loads_to_compute(store)).distinct()
     new_prices = prices.valid_prices(store.read("product_price").join(loads, "load_id", "left_semi"))
     touched = (new_prices.where(F.col("change_date") >= F.lit(base))
                .select(F.col("change_date").alias("date")).distinct())
@@ -264,7 +299,8 @@ def recompute_after_load(store: Store, ledger: DataFrame,
         compute_indices_all(store, base_date, recompute=True)
     elif days:
         compute_indices_for_dates(store, days, base_date)
-    return touched
+    _mark_computed(store, [x for x in open_loads if x in {r[0] for r in _loads_to_compute(store).collect()}])
+    return store.spark.createDataFrame([(day,) for day in days], touched.schema)
 
 
 def stored_result(store: Store) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A :class:`Store` is a warehouse folder holding the four tables as Parquet
 (partitioned by date where the data is dated) plus ``price_loads``, the
-ledger of price files committed to ``product_price``.  The tables are
+ledger of price files committed to ``product_price``, and ``computed_loads``,
+the loads that the stored indices already include.  The tables are
 registered in a catalog database named after the folder, so the usual
 ``INSERT OVERWRITE ... PARTITION`` statements replace exactly one day.
 
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..schemas import PARTITION_COLUMN, TABLE_SCHEMAS
 
-TABLES = ("category", "product_full", "product_price", "index_result", "price_loads")
+TABLES = ("category", "product_full", "product_price", "index_result", "price_loads",
+          "computed_loads")
 REPORTED_TABLES = ("category", "product_full", "product_price", "index_result")
 
 
@@ -102,6 +104,10 @@ class Store:
             if part and path_exists(self.spark, self.location(table)):
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
+    def open_tables(self) -> None:
+        """Register the tables whose folders exist, e.g. after a change of catalog."""
+        self.ensure_tables([t for t in TABLES if path_exists(self.spark, self.location(t))])
+
     # --- reads ----------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:

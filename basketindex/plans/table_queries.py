@@ -10,12 +10,13 @@ their own; reports share one stored result per landing folder and session.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import indices, reports
 from ..schemas import (CLEAN_CATEGORY_COLUMNS, CLEAN_PRICE_COLUMNS, CLEAN_PRODUCT_COLUMNS,
                        LEVEL_CATEGORY, LEVEL_TOTAL)
 from ..sources import RawFeeds, read_feed_tables
-from ..sources.feeds import deliveries_before
+from ..sources.feeds import FEED_TABLES, deliveries_before, table_path
 from . import export, jobs
 from .store import Store, new_store_folder
 
@@ -23,7 +24,7 @@ BASE_DATE = jobs.DEFAULT_BASE_DATE
 EXAMPLE_CATEGORY = 10101
 EXAMPLE_DAY = "2025-06-10"
 
-_stored_results: dict[tuple[str, str], str] = {}
+_stored_results: dict[tuple, str] = {}
 
 
 def _fresh_store(spark: SparkSession, purpose: str) -> Store:
@@ -39,10 +40,12 @@ def _feeds(spark: SparkSession, root: str) -> RawFeeds:
 def standard_store(spark: SparkSession, root: str) -> Store:
     """A warehouse holding the full import and the indices against the default base.
 
-    Built once per landing folder and Spark application, then reused by the
-    read-only reports.
+    Built once per Spark application and state of the landing files, then
+    reused by the read-only reports.
     """
-    key = (spark.sparkContext.applicationId, root)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, t) for t in FEED_TABLES])
+               .agg(F.sum("length"), F.max("modificationTime"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+    key = (spark.sparkContext.applicationId, root, *listing)
     folder = _stored_results.get(key)
     if folder is not None:
         store = Store(spark, folder)

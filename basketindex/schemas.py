@@ -82,6 +82,7 @@ TABLE_SCHEMAS = {
     "product_price": PRODUCT_PRICE,
     "index_result": INDEX_RESULT,
     "price_loads": PRICE_LOADS,
+    "computed_loads": T.StructType([T.StructField("load_id", T.StringType())]),
 }
 
 # Column order of the index result as reports return it.

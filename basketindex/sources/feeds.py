@@ -47,6 +47,12 @@ class RawFeeds:
     price_files: DataFrame
     price_lines: DataFrame
 
+    root: str | None = None
+
+    def reread(self) -> "RawFeeds":
+        """The same feeds with the files that their folder holds by now."""
+        return self if self.root is None else read_feed_tables(self.price_lines.sparkSession, self.root)
+
     def with_price_files(self, price_files: DataFrame) -> "RawFeeds":
         """The same feeds restricted to another delivery log (e.g. one batch)."""
         return replace(self, price_files=price_files)
@@ -66,6 +72,7 @@ def read_feed_tables(spark: SparkSession, root: str) -> RawFeeds:
         products=read("product_snapshots"),
         price_files=read("price_files"),
         price_lines=read("price_lines"),
+        root=root,
     )
 
 

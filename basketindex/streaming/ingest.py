@@ -40,8 +40,11 @@ NOTICE_SCHEMA = T.StructType([
 
 def process_notices(feeds: RawFeeds, store: Store, notices: DataFrame, update_indices: bool,
                     base_date: str = jobs.DEFAULT_BASE_DATE) -> None:
-    """Load one batch of delivered files; optionally recompute the dates they touch."""
-    jobs.load_price_files(feeds, store, notices)
+    """Load one batch of delivered files; optionally recompute the dates they touch.
+
+    The price lines are listed again for each batch, since they go on landing while the stream runs.
+    """
+    jobs.load_price_files(feeds.reread(), store, notices)
     if not update_indices:
         return
     paths = file_ops.loaded_files(notices).select(F.col("path").alias("source_path"))
