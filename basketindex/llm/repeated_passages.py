@@ -22,7 +22,7 @@ from basketindex.llm.components import connected_components
 from basketindex.llm.storage import saved
 
 ANCHOR_WORDS = 12
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 4_000_000
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = 35) -> DataFrame:
