@@ -123,6 +123,14 @@ def price_observations(lines: DataFrame) -> DataFrame:
     return keep_usable_lines(typed).select(*OBSERVATION_COLUMNS)
 
 
+def store_observations(lines: DataFrame) -> DataFrame:
+    """:func:`price_observations` with ``store_code``, cleaned as text ('' where it is missing)."""
+    cells = [*OBSERVATION_CELLS, CellKinds("store_code", "store_code", TEXT, "")]
+    raw = lines.select("file_id", "line_no", *[c.source for c in cells])
+    typed = typed_price_lines(distinct_lines(raw), cells=cells)
+    return keep_usable_lines(typed).select(*OBSERVATION_COLUMNS, "store_code")
+
+
 def clean_price_lines(lines: DataFrame) -> DataFrame:
     """Clean raw price lines of loaded files (``source_path`` attached).
 

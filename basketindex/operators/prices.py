@@ -27,6 +27,21 @@ def daily_geometric_price(valid: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("observations")))
 
 
+def store_price_dispersion(valid: DataFrame) -> DataFrame:
+    """The geometric mean of each day, product and category with the spread of the store prices behind it.
+
+    ``cv`` is the standard deviation (divisor n) over the arithmetic mean, exactly 0 where all prices
+    are equal. ``stores`` counts the distinct codes that are not empty. ``valid`` carries ``store_code``.
+    """
+    low, high = F.min("price"), F.max("price")
+    return (valid.groupBy(*DAILY_PRICE_KEYS)
+            .agg(F.exp(F.avg(F.ln("price"))).alias("price"),
+                 F.count(F.lit(1)).alias("observations"),
+                 low.alias("min_price"), high.alias("max_price"),
+                 F.when(low == high, F.lit(0.0)).otherwise(F.stddev_pop("price") / F.avg("price")).alias("cv"),
+                 F.count_distinct(F.when(F.col("store_code") != "", F.col("store_code"))).alias("stores")))
+
+
 def price_date_range(valid: DataFrame) -> DataFrame:
     """One row: first and last date with a valid price (null when there is none)."""
     return valid.agg(F.min("change_date").alias("min_date"),

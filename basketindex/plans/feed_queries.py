@@ -271,3 +271,10 @@ def multi_base_indices(spark: SparkSession, root: str) -> DataFrame:
     bases = [r[0] for r in clean.products.select("dt").distinct().collect()]
     return indices.multi_base_index_result(clean.daily_prices(), clean.products,
                                            clean.categories, bases)
+
+
+def store_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, product and category: how far the prices of the stores lie apart."""
+    feeds = _feeds(spark, root)
+    lines = files.loaded_lines(feeds.price_lines, feeds.price_files)
+    return prices.store_price_dispersion(prices.valid_prices(cleaning.store_observations(lines)))
