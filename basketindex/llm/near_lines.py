@@ -3,8 +3,8 @@
 If two lines differ by at most ``e`` edits and one is cut into ``e + 1`` segments, one
 segment stays whole in the other, near its old place. So every distinct line is indexed
 by its segments, and probed with those of its own substrings that could match a segment of
-a line of equal or slightly smaller length. Lines that meet are verified by banded edit distance.
-All of it is built-in column functions.
+a line of equal or slightly smaller length. Lines that meet and have almost the same letters are
+verified by banded edit distance. All of it is built-in column functions.
 """
 
 from __future__ import annotations
@@ -40,6 +40,10 @@ def segment_keys(max_edits: int, line: str = "line", length: str = "length") ->
     return index, probes
 
 
+#: A bit for each character (modulo 64) that a line has an odd number of times. An edit changes at most two.
+ODD_CHARACTERS = "aggregate(split(line, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, ascii(c) & 63))"
+
+
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
     return (docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
             .withColumn("length", F.length("line")).filter(F.col("length") >= min_chars).withColumn("key", F.xxhash64("line")))
@@ -55,18 +59,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     index, probes = segment_keys(max_edits)
-    distinct = (lines.select("key", F.struct("id", "line_no").alias("at"), F.expr(f"array({', '.join(index + probes)})").alias("keys"))
-                .groupBy("key").agg(F.min("at").alias("at"), F.first("keys").alias("keys")))
-    listed = distinct.select(F.explode(F.slice("keys", 1, len(index))).alias("segment"), F.col("key").alias("a"), F.col("at").alias("a_at"))
-    probing = distinct.select(F.explode(F.slice("keys", len(index) + 1, len(probes))).alias("segment"), F.col("key").alias("b"), F.col("at").alias("b_at"))
-    met = listed.join(probing, "segment").filter("a != b")
-    later = F.col("a_at") > F.col("b_at")
-    pairs = saved(met.select(F.when(later, F.col("a")).otherwise(F.col("b")).alias("key"),
-                              F.when(later, F.col("b")).otherwise(F.col("a")).alias("earlier")).distinct())
-    wanted = saved(pairs.select(F.explode(F.array("key", "earlier")).alias("key")).distinct())
-    texts = saved(lines.join(_small(wanted), "key", "left_semi").groupBy("key").agg(F.first("line").alias("line")))
-    near = (pairs.join(texts, "key").join(texts.toDF("earlier", "earlier_line"), "earlier")
-            .filter(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("key").distinct())
+    distinct = (lines.select("key", F.expr(f"array({', '.join([*index, *probes, ODD_CHARACTERS])})").alias("keys"))
+                .groupBy("key").agg(F.first("keys").alias("keys")))
+    listed = distinct.select(F.explode(F.slice("keys", 1, len(index))).alias("segment"), F.col("key").alias("a"), F.element_at("keys", -1).alias("a_odd"))
+    probing = distinct.select(F.explode(F.slice("keys", len(index) + 1, len(probes))).alias("segment"), F.col("key").alias("b"), F.element_at("keys", -1).alias("b_odd"))
+    met = listed.join(probing, "segment").filter(f"a != b and bit_count(a_odd ^ b_odd) <= {2 * max_edits}")
+    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
+    texts = saved(lines.join(_small(wanted), "key", "left_semi").groupBy("key")
+                  .agg(F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("at")))
+    near = (pairs.join(texts.toDF("a", "a_line", "a_at"), "a").join(texts.toDF("b", "b_line", "b_at"), "b")
+            .filter(F.levenshtein("a_line", "b_line", max_edits) >= 0)
+            .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("key")).distinct())
     first = lines.groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("at"), F.count("*").alias("copies")).filter("copies > 1").select("key", "at")
     dropped = saved(first.join(near.withColumn("near", F.lit(True)), "key", "full"))
     return (lines.select("id", "line_no", "key").join(_small(dropped), "key")
