@@ -12,8 +12,11 @@ of the others are then counted over their whole sets.
 How rare an n-gram is comes from counts over all documents in a table of fixed size.
 Any order gives the same links; a good one keeps the columns short. Documents with
 equal sets count as one throughout, and within a column everything is first compared
-with one member only. What that leaves in different components is compared in full,
-so a large group of near copies never becomes all of its pairs, and no link is lost.
+with one member only, the one with the fewest n-grams of its own before that column.
+What that leaves in different components is compared in full, so a large group of near
+copies never becomes all of its pairs, and no link is lost. The first column that two
+sets share bounds their overlap: all they share lies at or after its place in both.
+That keeps texts that are only half alike apart without fetching their sets.
 """
 
 from __future__ import annotations
@@ -52,29 +55,33 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     blocks = 1 + total * (100 - percent + 100 // EXTRA) // 100 // BLOCK_ENTRIES
     shared = saved(
         texts.select("text").mapInArrow(_incidence(shingle_words, percent, blocks, rare),
-                                        "block int, grams binary, members binary, sets binary, sizes binary")
-        .groupBy("block").applyInArrow(_shared_columns, "column long, set_key long, n long, overlap long"))
+                                        "block int, grams binary, members binary, places binary, sets binary, sizes binary")
+        .groupBy("block").applyInArrow(_shared_columns, "column long, set_key long, n long, place long, overlap long"))
     # A partner has at least this share of the set's size, and so many extra columns.
     able = shared.groupBy("set_key", "n").agg(F.sum("overlap").alias("met")).filter(f"met > {percent} * n div {100 * EXTRA}")
-    columns = saved(shared.join(able.select("set_key"), "set_key", "left_semi").select("column", "set_key", "n").distinct())
+    columns = saved(shared.filter(f"100 * (n - place) >= {percent} * n").join(able.select("set_key"), "set_key", "left_semi")
+                    .groupBy("column", "set_key", "n").agg(F.min("place").alias("place")))
 
     members = columns.select("set_key").distinct()
     one_each = profile.join(members, "set_key").groupBy("set_key").agg(F.min("id").alias("id"))
     sets = saved(texts.join(one_each, "id").select("set_key", "text").mapInArrow(_sets(shingle_words), "set_key long, grams binary"))
-    close = f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"
-    leads = columns.groupBy("column").agg(F.min(F.struct("set_key", "n")).alias("lead"))
+    # What two sets can share at most, from their first common column on, against what they need.
+    close = f"{100 + percent} * least(a_n - a_place, b_n - b_place) >= {percent} * (a_n + b_n)"
+    leads = columns.groupBy("column").agg(F.min(F.struct("place", "set_key", "n")).alias("lead"))
     pairs = (columns.join(leads, "column").filter("set_key != lead.set_key")
-             .selectExpr("lead.set_key a", "set_key b", "lead.n a_n", "n b_n").filter(close))
+             .selectExpr("lead.set_key a", "set_key b", "lead.n a_n", "n b_n", "lead.place a_place", "place b_place").filter(close))
     links = saved(_linked(pairs, sets, percent))
     roots = connected_components(links)
 
     # Columns whose members are still in several components: compare those that differ.
     placed = saved(columns.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-                   .select("column", "set_key", "n", F.coalesce("root", "set_key").alias("root")))
+                   .select("column", "set_key", "n", "place", F.coalesce("root", "set_key").alias("root")))
     split = placed.groupBy("column").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("m"))
-    open_columns = placed.join(split.filter("low != high and m > 2"), "column").select("column", "set_key", "n", "root")
-    left, right = (open_columns.toDF("column", *(f"{side}{x}" for x in ("", "_n", "_root"))) for side in "ab")
-    rest = left.join(right, "column").filter(f"a_root < b_root and {close}").select("a", "b", "a_n", "b_n")
+    open_columns = placed.join(split.filter("low != high and m > 2"), "column").select("column", "set_key", "n", "place", "root")
+    left, right = (open_columns.toDF("column", *(f"{side}{x}" for x in ("", "_n", "_place", "_root"))) for side in "ab")
+    # The smaller set of a pair has the column among its very first.
+    rest = (left.filter(f"{100 + percent} * (a_n - a_place) >= {2 * percent} * a_n").join(right, "column")
+            .filter(f"a_root != b_root and (a_n < b_n or a_n = b_n and a < b) and {close}"))
     more = saved(_linked(rest, sets, percent))
     if more.take(1):
         roots = connected_components(links.union(more))
@@ -158,45 +165,51 @@ def _incidence(size: int, percent: int, blocks: int, rare):
                     place = np.arange(len(row)) - (np.cumsum(counted) - counted)[row]
                     # A partner lacks at most this share of the set, so it is met in the columns beyond that.
                     keep = place <= (100 - percent) * size_of[row] // 100 + size_of[row] // EXTRA
-                    row, grams = row[keep], grams[keep]
+                    row, grams, place = row[keep], grams[keep], place[keep]
                     block = ((grams >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
                     order = np.argsort(block, kind="stable")
-                    row, grams, block = row[order], grams[order], block[order]
+                    row, grams, place, block = row[order], grams[order], place[order], block[order]
+                    place = np.minimum(place, np.iinfo(np.uint16).max).astype(np.uint16)
                     cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
                     for at, end in zip(cuts[:-1], cuts[1:], strict=True):
                         used, member = np.unique(row[at:end], return_inverse=True)
                         yield _batch(block=block[at:at + 1], grams=_one(grams[at:end]), members=_one(member.astype(np.uint32)),
-                                     sets=_one(keys[used]), sizes=_one(size_of[used]))
+                                     places=_one(place[at:end]), sets=_one(keys[used]), sizes=_one(size_of[used]))
     return incidence
 
 
 def _shared_columns(block: pa.Table) -> pa.Table:
-    """Columns with two members or more; those with the same members are one, with their number as ``overlap``."""
-    grams = w.unpacked(block["grams"], np.uint64)
+    """Columns with two members or more, and the place of each among the rarest n-grams of its members.
+
+    Those with the same members are one, with their number as ``overlap`` and the first place.
+    """
+    grams, place = w.unpacked(block["grams"], np.uint64), w.unpacked(block["places"], np.uint16)
     keys, sizes = w.unpacked(block["sets"], np.int64), w.unpacked(block["sizes"], np.int64)
     shift = np.cumsum([0] + [len(x.as_py()) // 8 for x in block["sets"]])[:-1]
     member = w.unpacked(block["members"], np.uint32) + np.repeat(shift, [len(x.as_py()) // 8 for x in block["grams"]])
     order = np.argsort(grams, kind="stable")
-    grams, member = grams[order], member[order]
-    alone = np.ones(len(grams), bool)
-    alone[1:] &= grams[1:] != grams[:-1]
-    alone[:-1] &= grams[1:] != grams[:-1]
-    grams, member = grams[~alone], member[~alone]
-    key, n = keys[member], sizes[member]
-    order = np.lexsort((key, grams))
-    grams, key, n = grams[order], key[order], n[order]
+    same = grams[order][1:] == grams[order][:-1]
+    shared = np.zeros(len(grams), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
+    order = order[shared]
+    order = order[np.lexsort((keys[member[order]], grams[order]))]
+    grams, place, key, n = grams[order], place[order].astype(np.int64), keys[member[order]], sizes[member[order]]
     once = np.ones(len(grams), bool)
     once[1:] = (grams[1:] != grams[:-1]) | (key[1:] != key[:-1])
-    grams, key, n = grams[once], key[once], n[once]
+    grams, place, key, n = grams[once], place[once], key[once], n[once]
     start = np.flatnonzero(np.diff(grams, prepend=~grams[:1])) if len(grams) else np.zeros(0, np.int64)
     count = np.diff(start, append=len(grams))
     names = w.sequence_hashes(key.view(np.uint64), start, start + count)
-    _, first, alike = np.unique(names, return_index=True, return_counts=True)
+    # All sets order their n-grams alike, so the first place for one member is the first for all.
+    order = np.lexsort((place[start], names))
+    first = np.flatnonzero(np.diff(names[order], prepend=~names[order][:1])) if len(names) else order
     overlap = np.zeros(len(start), np.int64)
-    overlap[first] = alike
+    overlap[order[first]] = np.diff(first, append=len(order))
     overlap = np.repeat(np.where(count > 1, overlap, 0), count)
     keep = overlap > 0
-    return pa.table({"column": np.repeat(names, count)[keep].view(np.int64), "set_key": key[keep], "n": n[keep], "overlap": overlap[keep]})
+    return pa.table({"column": np.repeat(names, count)[keep].view(np.int64), "set_key": key[keep], "n": n[keep],
+                     "place": place[keep], "overlap": overlap[keep]})
 
 
 def _sets(size: int):
