@@ -42,21 +42,36 @@ def copies() -> list[str | None]:
     return texts
 
 
-def test_near_duplicates_equal_all_pairs(spark, copies):
+@pytest.fixture(scope="module")
+def half_alike() -> list[str | None]:
+    """Edited and cut copies of one text: most share much of it, but few reach the similarity."""
+    chance = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts: list[str | None] = []
+    for i in range(150):
+        words = base[chance.choice([0, 0, 5, 12]): len(base) - chance.choice([0, 0, 4, 15])]
+        for _ in range(chance.randint(1, 7)):
+            words[chance.randrange(len(words))] = f"new{i}x{chance.randint(0, 9)}"
+        texts.append(" ".join(words))
+    return texts
+
+
+@pytest.mark.parametrize("group", ["copies", "half_alike"])
+def test_near_duplicates_equal_all_pairs(spark, group, request):
+    copies = request.getfixturevalue(group)
     sets = []
     for text in copies:
         words = [x for x in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if x]
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(sets)))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets) if x and 100 * len(x & y) >= 80 * len(x | y)]
     for _ in sets:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and 100 * len(x & y) >= 80 * len(x | y):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     docs = documents(spark, copies)
     got = {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in near_duplicate_classes(docs).collect()}
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
-    assert len(set(root)) < len(root) - 20
+    assert 20 < len(root) - len(set(root)) < len(root) - 5
     kept = keep_one_per_class(docs)
     assert {row["doc_id"] for row in kept.collect()} == set(root)
     assert kept.columns == docs.columns
