@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketindex.llm.storage import saved
+
 SIGNS = "A-Za-z0-9_+/=-"
 #: Letter pairs that are frequent in words and rare in random strings.
 PAIRS = "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|ed|is|it|al|ar|st|ch|ie|de|ge|ei|un|le|qu|ou|me|ion"
@@ -66,7 +68,9 @@ def _with_features(findings: DataFrame) -> DataFrame:
 
 def train(findings: DataFrame, trees: int = 20, depth: int = 6) -> RandomForestClassificationModel | None:
     """Fit the forest on findings as :func:`candidates` returns them, with a boolean ``is_secret``; None unless both kinds occur."""
-    labelled = _with_features(findings.filter("is_secret is not null")).select("_features", F.col("is_secret").cast("double").alias("label"))
+    # Training passes over the findings once per level of the trees; written, they are searched for only once.
+    labelled = _with_features(saved(findings.filter("is_secret is not null"))).select(
+        "_features", F.col("is_secret").cast("double").alias("label"))
     if labelled.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=depth, seed=5).fit(labelled)
