@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketindex.llm.benchmark_items import find_benchmark_items
@@ -32,11 +33,16 @@ def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_lines(_documents(spark, folder)).select("doc_id", "text", "n_removed")
 
 
+def _of_kind(k: int) -> Callable[[Column], Column]:
+    """A condition on one span; a second parameter would receive the span's position."""
+    return lambda span: span["kind"] == k
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many spans of each strict format it has, and all spans."""
     found = find_personal_data(_documents(spark, folder))
     base = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)]
+    counts = [F.size(F.filter("spans", _of_kind(k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(BASE_KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 

@@ -17,6 +17,7 @@ from basketindex.llm.language_id import identify_documents
 from basketindex.llm.near_lines import remove_repeated_lines, repeated_lines
 from basketindex.llm.ngram_join import keep_one_per_class, near_duplicate_classes
 from basketindex.llm.personal_data import base_spans, find_personal_data, mask_personal_data, written
+from basketindex.llm.queries import personal_data
 from basketindex.llm.repeated_passages import remove_repeated_passages
 from basketindex.llm.secrets import candidates, find_secrets, train
 
@@ -156,6 +157,14 @@ def test_personal_data_is_written_and_masked(spark):
     assert [row["text"] for row in mask_personal_data(docs).orderBy("doc_id").collect()] == [None, "", "Mail <email> or card <card>."]
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Addresses and numbers made up for the test.
+    texts = [None, "from 10.0.0.1", "a@b.de, c@d.de, e@f.de from 10.0.0.1 and 10.0.0.2, card 4111 1111 1111 1111", "call +49 30 12345678 or a@b.de"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]) for row in rows] == [(0, 0, 0, 0), (0, 1, 0, 0), (3, 2, 1, 0), (1, 0, 0, 1)]
+
+
 def test_secrets_are_told_from_checksums(spark):
     # These keys are random digits made up for the test.
     keys = ["".join(random.Random(i).choices("0123456789abcdef", k=40)) for i in range(60)]
