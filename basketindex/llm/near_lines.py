@@ -53,9 +53,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    max_edits: int = 2, min_chars: int = 20) -> DataFrame:
     """Every line that equals an earlier one or differs from it by at most ``max_edits`` characters.
 
-    Earlier means a smaller id, or the same id and a smaller line number. Returns ``id_col, line_no`` (from 0). Shorter lines
-    than ``min_chars`` recur by themselves and are left alone, as are null texts. A line counts
-    even if the earlier one is itself a repetition, so the first of each kind always stays.
+    Earlier means a smaller id, or the same id and a smaller line number. Returns ``id_col, line_no`` (from 0). A line counts
+    even if the earlier one is itself a repetition, so the first of each kind always stays. Shorter lines than ``min_chars``
+    recur by themselves, so they stay in a document that has anything new. They count if all longer lines of their document
+    do and each of them equals a line of an earlier document. Blank lines and null texts are left alone.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     index, probes = segment_keys(max_edits)
@@ -73,8 +74,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("key")).distinct())
     first = lines.groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("at"), F.count("*").alias("copies")).filter("copies > 1").select("key", "at")
     dropped = saved(first.join(near.withColumn("near", F.lit(True)), "key", "full"))
-    return (lines.select("id", "line_no", "key").join(_small(dropped), "key")
-            .filter(F.col("near") | (F.struct("id", "line_no") != F.col("at"))).select(F.col("id").alias(id_col), "line_no"))
+    longer = saved(lines.select("id", "line_no", "key").join(_small(dropped), "key")
+                   .filter(F.col("near") | (F.struct("id", "line_no") != F.col("at"))).select("id", "line_no"))
+    return longer.union(_short_lines_of_copies(docs, id_col, text_col, min_chars, longer)).withColumnRenamed("id", id_col)
+
+
+def _short_lines_of_copies(docs: DataFrame, id_col: str, text_col: str, min_chars: int, repeated: DataFrame) -> DataFrame:
+    """The short lines of documents whose longer lines are all ``repeated`` and whose short ones all stand in earlier documents."""
+    lines = F.split(text_col, "\n")
+    short = F.transform(lines, lambda line, i: F.when((F.length(line) < min_chars) & line.rlike(r"\S"), F.struct(i.alias("line_no"), F.xxhash64(line).alias("key"))))
+    listed = saved(docs.select(F.col(id_col).alias("id"), F.size(F.filter(lines, lambda line: F.length(line) >= min_chars)).alias("longer"),
+                               F.array_compact(short).alias("short")).filter(F.size("short") > 0))
+    first = saved(listed.select("id", F.explode("short.key").alias("key")).groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                  .filter("first < last").select("key", "first"))
+    left = (listed.join(repeated.groupBy("id").agg(F.count("*").alias("gone")), "id", "left")
+            .filter(F.col("longer") == F.coalesce("gone", F.lit(0))).select("id", F.inline("short")))
+    return (left.join(_small(first), "key", "left").groupBy("id")
+            .agg(F.collect_list("line_no").alias("line_no"), F.bool_and(F.coalesce(F.col("first") < F.col("id"), F.lit(False))).alias("copied"))
+            .filter("copied").select("id", F.explode("line_no").alias("line_no")))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep each longer line only where it comes first; a document with nothing left goes."""
-    left = remove_repeated_lines(docs).filter((F.col("n_removed") == 0) | (F.trim("text") != ""))
+    """Keep each longer line only where it comes first; a document with nothing but blank lines left goes."""
+    left = remove_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -20,6 +20,7 @@ from basketindex.llm.personal_data import base_spans, find_personal_data, mask_p
 from basketindex.llm.queries import personal_data
 from basketindex.llm.repeated_passages import remove_repeated_passages
 from basketindex.llm.secrets import candidates, find_secrets, train
+from corpus_pipeline import drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, id string, path string"
 
@@ -124,12 +125,27 @@ def test_repeated_lines_equal_all_edit_distances(spark):
     texts = [None, "", "short\nshort", *("\n".join(edited(chance.choice(bases)) for _ in range(4)) for _ in range(40))]
     lines = [(i, k, line) for i, text in enumerate(texts) for k, line in enumerate((text or "").split("\n")) if len(line) >= 20]
     expected = {(i, k) for n, (i, k, line) in enumerate(lines) if any(_distance(line, other) <= 2 for _, _, other in lines[:n])}
+    earlier: set[str] = set()
+    for i, text in enumerate(texts):
+        short = {k: line for k, line in enumerate((text or "").split("\n")) if len(line) < 20 and line.strip()}
+        if earlier.issuperset(short.values()) and all((i, k) in expected for j, k, _ in lines if j == i):
+            expected |= {(i, k) for k in short}
+        earlier.update(short.values())
     docs = documents(spark, texts)
     assert {tuple(row) for row in repeated_lines(docs).collect()} == expected
     left = {row["doc_id"]: row["text"] for row in remove_repeated_lines(docs).collect()}
     assert left == {i: text and "\n".join(line for k, line in enumerate(text.split("\n")) if (i, k) not in expected) for i, text in enumerate(texts)}
 
 
+def test_later_copies_lose_their_short_lines_too(spark):
+    long, other = "a line that is long enough to compare", "something else that no other text says"
+    texts = [f"Title\n\n{long}\nEnd", f"Title\n\n{long}\nEnd", f"Title\n{other}\nEnd", f"Title\n{long}\nNew", "End", "Twice\nTwice", None, "\n"]
+    docs = documents(spark, texts)
+    left = {row["doc_id"]: (row["text"], row["n_removed"]) for row in remove_repeated_lines(docs).collect()}
+    assert left == {0: (texts[0], 0), 1: ("", 3), 2: (texts[2], 0), 3: ("Title\nNew", 1), 4: ("", 1), 5: (texts[5], 0), 6: (None, 0), 7: ("\n", 0)}
+    assert {row["doc_id"] for row in drop_repeated_lines(spark, docs.withColumn("n_chars", F.lit(0)), "").collect()} == {0, 2, 3, 5, 6, 7}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly box"
     texts = [None, "", "nothing here at all", f"Before. {item.upper()}! after", f"x {item.replace('brown', 'brawn')} y", item[:30]]
