@@ -98,7 +98,7 @@ def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, sample_rows: int = 2000, epochs: int = 4, l1: float = 0.02, l2: float = 0.1) -> LanguageModel | None:
     """Fit a model on a DataFrame of ``lang, text``; rows where either is null are left out.
 
-    At most about ``sample_rows`` rows are fitted, picked by the hash of their text. Without any, returns None.
+    About ``sample_rows`` different texts are fitted at most, picked by their hash. Without any, returns None.
     """
     labelled = labelled.select("lang", "text").dropna()
     grams = dict(labelled.select("text").mapInArrow(_frequencies, "gram int, texts long").groupBy("gram").agg(F.sum("texts")).collect())
@@ -107,7 +107,8 @@ def train(labelled: DataFrame, sample_rows: int = 2000, epochs: int = 4, l1: flo
         return None
     idf = np.zeros(FEATURES)
     idf[list(grams)] = np.log((1 + total) / (1 + np.array(list(grams.values())))) + 1
-    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(total)) < sample_rows).limit(2 * sample_rows)
+    different = labelled.agg(F.approx_count_distinct("text")).first()[0]
+    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(different)) < sample_rows).distinct()
     rows = picked.mapInArrow(_samples, "lang string, grams binary, shares binary").collect()
     if not rows:
         rows = labelled.limit(sample_rows).mapInArrow(_samples, "lang string, grams binary, shares binary").collect()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketindex.llm.benchmark_items import find_benchmark_items, remove_contaminated
 from basketindex.llm.byte_pairs import decode, encode
 from basketindex.llm.language_id import identify_documents
+from basketindex.llm.language_id import train as train_languages
 from basketindex.llm.near_lines import remove_repeated_lines, repeated_lines
 from basketindex.llm.ngram_join import keep_one_per_class, near_duplicate_classes
 from basketindex.llm.personal_data import base_spans, find_personal_data, mask_personal_data, written
@@ -200,6 +201,11 @@ def test_languages_of_held_out_documents(spark, small_tables):
     assert {row["doc_id"] for row in rows if row["lang_pred"] == "und"} == {-1, -2, -3}
 
 
+def test_copies_of_one_text_leave_room_for_other_languages(spark):
+    rows = [("en", "the same words again and again")] * 300 + [("de", f"ein anderer Satz {'x' * i}") for i in range(10)]
+    assert train_languages(spark.createDataFrame(rows, "lang string, text string"), sample_rows=20).languages == ["de", "en"]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     for made in (near_duplicate_classes(docs), remove_repeated_passages(docs), remove_repeated_lines(docs), find_personal_data(docs),
