@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketindex.llm.benchmark_items import remove_contaminated
 from basketindex.llm.byte_pairs import encode
-from basketindex.llm.language_id import UNDETERMINED, identify_documents
+from basketindex.llm.language_id import UNDETERMINED, held_out, identify_documents
 from basketindex.llm.near_lines import remove_repeated_lines
 from basketindex.llm.ngram_join import keep_one_per_class
 from basketindex.llm.queries import byte_pair_file
@@ -21,7 +21,12 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents without letters, null ones included, and those that fit no language with some confidence."""
+    """Reject documents without letters, null ones included, and those that fit no language with some confidence.
+
+    If no document to train on has a language, there is no model, and only those that are null or have no letters are rejected.
+    """
+    if docs.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).isEmpty():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return identify_documents(docs).filter(known).select(docs.columns)
 

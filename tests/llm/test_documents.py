@@ -21,7 +21,7 @@ from basketindex.llm.personal_data import base_spans, find_personal_data, mask_p
 from basketindex.llm.queries import personal_data
 from basketindex.llm.repeated_passages import remove_repeated_passages
 from basketindex.llm.secrets import candidates, find_secrets, train
-from corpus_pipeline import drop_repeated_lines
+from corpus_pipeline import drop_repeated_lines, keep_known_languages
 
 SCHEMA = "doc_id long, text string, id string, path string"
 
@@ -206,6 +206,11 @@ def test_copies_of_one_text_leave_room_for_other_languages(spark):
     assert train_languages(spark.createDataFrame(rows, "lang string, text string"), sample_rows=20).languages == ["de", "en"]
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = documents(spark, [None, "", "12 !", "plain words", "é"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {row["doc_id"] for row in keep_known_languages(spark, docs, "").collect()} == {3, 4}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     for made in (near_duplicate_classes(docs), remove_repeated_passages(docs), remove_repeated_lines(docs), find_personal_data(docs),
