@@ -28,11 +28,12 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
         self.items: list[tuple[int, str, int]] = []
+        self.min_chars = min_chars
         pieces = defaultdict(list)
         for item_id, text in items:
             text = plain(text)
-            if len(text) >= min_chars:
-                errors = int(error_share * len(text))
+            if text:
+                errors = int(error_share * len(text)) if len(text) >= min_chars else 0
                 cuts = [k * len(text) // (errors + 1) for k in range(errors + 2)]
                 for a, b in zip(cuts, cuts[1:], strict=False):
                     pieces[text[a:b]].append((len(self.items), a))
@@ -52,6 +53,8 @@ class ItemIndex:
                     if start < past.get(k, -1):
                         continue
                     item_id, item, errors = self.items[k]
+                    if len(item) < self.min_chars and not (text[start - 1: start] in ("", " ") and text[last + 1: last + 2] in ("", " ")):
+                        continue
                     if text.startswith(item, max(0, start)) and start >= 0:
                         match = 0, start, start + len(item)
                     else:
@@ -105,7 +108,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     """All occurrences of benchmark items in the documents with up to ``error_share`` of their characters edited.
 
     Returns ``id_col, item_id, errors, first_char, end_char`` (code points of the original text, end
-    exclusive). Null texts match nothing; items under ``min_chars`` plain characters are too common to look for.
+    exclusive). Null texts match nothing. Items under ``min_chars`` plain characters count only without edits and as whole words.
     Items are searched in blocks of bounded size, so a large benchmark takes more passes, not more memory.
     """
     spark = docs.sparkSession

@@ -157,6 +157,13 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {row["doc_id"] for row in remove_contaminated(docs, items).collect()} == {0, 1, 2, 5}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Who wrote Faust?", "So: who wrote  Faust? Goethe", "who wrote fausto", "xwho wrote faust", "who wrote fast", "xwho wrote faust, who wrote Faust"]
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "?!")], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, texts), items).orderBy("doc_id").collect()
+    assert [tuple(row) for row in found] == [(0, 1, 0, 0, 15), (1, 1, 0, 4, 20), (5, 1, 0, 18, 33)]
+
+
 def test_strict_personal_data_equals_the_plain_patterns():
     chance = random.Random(5)
     parts = ["a", "b.", "@", "x@y.zz", "_", "1", "23", "255", ".", "+", "+1", " ", "-", "(942) 555-3625", "4111 1111 1111 1111", "é", "٣", "001"]
