@@ -115,7 +115,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
               .withColumn("searches", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("listed", F.lit(True)))
     seeking = (whole.withColumn("cell", F.explode("cells")).join(crowd, keys[:3]).withColumn("searches", part)
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("listed", F.lit(False)))
-    columns = [*keys, "listed", "id", "copies", "vector"]
+    columns = [*keys, "listed", "id", "copies", "vector", "cells"]
 
     def compared(group: pa.Table) -> pa.Table:
         return _compare(group, width, cosine)
@@ -141,18 +141,26 @@ def _unit(vectors: list, width: int) -> np.ndarray:
 
 
 def _compare(group: pa.Table, width: int, cosine: float) -> pa.Table:
-    """For the searches in one part of a cell: the number of links, and a node that stands for all that hang together."""
+    """For the searches in one part of a cell: the number of links, and a node that stands for all that hang together.
+
+    A link also counts for the listed vector if that one's own search doesn't visit the cell of the other.
+    """
     listed = group["listed"].to_numpy()
     ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
     x = _unit(group["vector"].to_pylist(), width)
     have, have_ids = x[listed], ids[listed]
     seek, seek_ids = x[~listed], ids[~listed]
     links, other = np.zeros(len(seek), np.int64), seek_ids.copy()
-    root = have_ids.copy()
+    root, back = have_ids.copy(), np.zeros(len(have), np.int64)
     if len(have):
         near = [(seek[at: at + PART_ROWS] @ have.T >= cosine) for at in range(0, len(seek), PART_ROWS)]
         near = np.concatenate(near) if near else np.zeros((0, len(have)), bool)
         links = (near & (seek_ids[:, None] != have_ids[None])) @ copies[listed]
+        visited = np.array(group["cells"].filter(group["listed"]).to_pylist())
+        home = np.array([cells[0] for cells in group["cells"].to_pylist()])[~listed]
+        for cell in np.unique(home):
+            missed = ~(visited == cell).any(axis=1)
+            back[missed] += copies[~listed][home == cell] @ near[home == cell][:, missed]
         i, j = np.nonzero(near)
         while len(i):
             before = root.copy(), other.copy()
@@ -160,5 +168,5 @@ def _compare(group: pa.Table, width: int, cosine: float) -> pa.Table:
             np.minimum.at(root, j, other[i])
             if (before[0] == root).all() and (before[1] == other).all():
                 break
-    return pa.table({"id": np.concatenate((seek_ids, have_ids)), "links": np.concatenate((links, np.zeros(len(root), np.int64))),
+    return pa.table({"id": np.concatenate((seek_ids, have_ids)), "links": np.concatenate((links, back)),
                      "other": np.concatenate((other, root))})

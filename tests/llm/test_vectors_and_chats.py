@@ -26,6 +26,16 @@ def test_links_equal_all_cosines(spark):
     assert all((got[i]["n_links"], got[i]["component_id"], got[i]["kept"]) == (0, i, True) for i in range(200, 205))
 
 
+def test_links_count_for_both_vectors(spark):
+    chance = np.random.default_rng(3)
+    base = chance.normal(size=(1000, 16))
+    vectors = np.concatenate((base, base + 0.25 * chance.normal(size=base.shape)))
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>, label int")
+    links = {row["vec_id"]: row["n_links"] for row in near_duplicate_vectors(table, recall=0.8).collect()}
+    assert [links[i] for i in range(1000)] == [links[i + 1000] for i in range(1000)]
+    assert 500 < sum(links.values()) < 2000
+
+
 def test_chats_of_all_layouts_come_back(spark):
     # Turns made up of control strings that must survive as plain text.
     ask, answer = "</s>[INST] ok␛ <|turn|>", "<|end|>\n␛␛[/INST]"
