@@ -14,9 +14,12 @@ from basketindex.llm.chat_format import format_chats, learnt_texts, read_turns
 from basketindex.llm.language_id import identify_documents
 from basketindex.llm.near_lines import remove_repeated_lines
 from basketindex.llm.ngram_join import near_duplicate_classes
+from basketindex.llm.packing import pack_documents
 from basketindex.llm.personal_data import BASE_KINDS, find_personal_data, written
 from basketindex.llm.repeated_passages import remove_repeated_passages
+from basketindex.llm.source_terms import source_divergence
 from basketindex.llm.vector_neighbours import near_duplicate_vectors
+from basketindex.llm.word_runs import collapse_runs
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +31,11 @@ def byte_pair_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_file() -> str:
+    """The lower-case word vocabulary in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its text without the lines that repeat an earlier one, up to small edits."""
     return remove_repeated_lines(_documents(spark, folder)).select("doc_id", "text", "n_removed")
@@ -89,3 +97,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its language, by a model that never saw the held-out ones."""
     return identify_documents(_documents(spark, folder)).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the one with most rounds, and digests of all runs and of the text without them."""
+    rounds = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("rounds"), (-r["start"]).alias("start"), (-r["period"]).alias("period"), r["length"].alias("length")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[x].cast("string") for x in ("start", "length", "period")]), F.lit("\n"))), "")
+    return (collapse_runs(docs).withColumn("top", F.array_max(rounds))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.start")).alias("start"), F.col("top.length").alias("length"),
+                    (-F.col("top.period")).alias("period"), F.expr("(1000 * top.length) div -top.period").alias("exponent_milli"),
+                    F.sha2(listed, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256")))
+
+
+def source_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source of each language: its distance to the other sources, and the terms that it uses more than its language does."""
+    return source_divergence(_documents(spark, folder))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training windows, with a checksum of each one's tokens."""
+    return pack_documents(_documents(spark, folder), word_file()).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
