@@ -172,11 +172,11 @@ def guard_reasons(values: DataFrame, keys=GROUP_KEYS) -> DataFrame:
         fisher_reason.alias("fisher_reason"))
 
 
-def guarded_values(sums: DataFrame) -> DataFrame:
+def guarded_values(sums: DataFrame, keys=GROUP_KEYS) -> DataFrame:
     """L, P and F per group, each null where it is withheld as degenerate."""
-    checked = guard_reasons(raw_values(sums))
+    checked = guard_reasons(raw_values(sums), keys)
     return checked.select(
-        "date", "index_level", "category_id",
+        *keys,
         *[F.when(F.col(f"{t}_reason").isNull(), F.col(t)).alias(t) for t in INDEX_TYPES])
 
 
@@ -227,20 +227,11 @@ def compute_index_result(daily: DataFrame, basket: DataFrame, categories: DataFr
     return long_result(named, base_date)
 
 
-def multi_base_index_result(daily: DataFrame, products: DataFrame, categories: DataFrame,
-                            bases: list) -> DataFrame:
-    """The long index result for several base dates at once, in one plan.
+def index_values_by_base(tagged: DataFrame, products: DataFrame, bases: list) -> DataFrame:
+    """L, P and F per ``base_date`` and group, of daily prices that are each tagged with a base date.
 
-    Each daily row is repeated once per base date on or before its date (at
-    most ``len(bases)`` copies), weights come from each base's snapshot, and
-    the per-product base sums and the grouping-sets aggregate simply gain a
-    ``base_date`` key.  The daily prices are computed once for all bases.
+    Prices on a base date must carry that date as a tag of their own, as they are its base prices.
     """
-    if not bases:
-        raise ValueError("at least one base date is needed")
-    base_days = F.array(*[F.lit(b).cast("date") for b in sorted(bases)])
-    tagged = daily.select("*", F.explode(F.filter(base_days, lambda b: b <= F.col("change_date")))
-                          .alias("base_date"))
     weights = (products.where((F.col("weight") > 0) & (F.col("weight") < F.lit(float("inf"))))
                .where(F.col("dt").isin([F.lit(b).cast("date") for b in bases]))
                .groupBy(F.col("dt").alias("base_date"), "product_id")
@@ -269,9 +260,26 @@ def multi_base_index_result(daily: DataFrame, products: DataFrame, categories: D
                        F.when(F.col("_total") == 1, F.lit(TOTAL_CATEGORY_ID).cast("long"))
                         .otherwise(F.col("category_id")).alias("category_id"),
                        "sum_a", "sum_b", "sum_c", "pairs")
-    checked = guard_reasons(raw_values(sums), ("base_date",) + GROUP_KEYS).select(
+    return guard_reasons(raw_values(sums), ("base_date",) + GROUP_KEYS).select(
         "base_date", *GROUP_KEYS,
         *[F.when(F.col(f"{t}_reason").isNull(), F.col(t)).alias(t) for t in INDEX_TYPES])
+
+
+def multi_base_index_result(daily: DataFrame, products: DataFrame, categories: DataFrame,
+                            bases: list) -> DataFrame:
+    """The long index result for several base dates at once, in one plan.
+
+    Each daily row is repeated once per base date on or before its date (at
+    most ``len(bases)`` copies), weights come from each base's snapshot, and
+    the per-product base sums and the grouping-sets aggregate simply gain a
+    ``base_date`` key.  The daily prices are computed once for all bases.
+    """
+    if not bases:
+        raise ValueError("at least one base date is needed")
+    base_days = F.array(*[F.lit(b).cast("date") for b in sorted(bases)])
+    tagged = daily.select("*", F.explode(F.filter(base_days, lambda b: b <= F.col("change_date")))
+                          .alias("base_date"))
+    checked = index_values_by_base(tagged, products, bases)
     named = name_groups(checked, category_names(categories))
     stacked = named.unpivot(["date", "index_level", "category_id", "category_name", "base_date"],
                             list(INDEX_TYPES), "index_type", "index_value")

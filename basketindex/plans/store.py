@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..intermediate import shared_folder
 from ..schemas import PARTITION_COLUMN, TABLE_SCHEMAS
 
 TABLES = ("category", "product_full", "product_price", "index_result", "price_loads",
@@ -29,14 +30,6 @@ TABLES = ("category", "product_full", "product_price", "index_result", "price_lo
 REPORTED_TABLES = ("category", "product_full", "product_price", "index_result")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate data (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return folder.rstrip("/")
-
-
 def new_store_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique warehouse folder under the shared folder."""
     return f"{shared_folder(spark)}/basketindex/{purpose}-{uuid.uuid4().hex[:12]}"
