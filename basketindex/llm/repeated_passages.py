@@ -99,7 +99,8 @@ def _runs(size: int, blocks: int):
                 _, first, inverse, copies = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
                 state = np.where(copies[inverse] > 1, 2, 0).astype(np.uint8)
                 state[first[copies > 1]] = 1
-                block = ((anchor[start] >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
+                # The smallest hashes are all close to 0, so they are mixed again to fill the blocks evenly.
+                block = ((w.mixed(anchor[start]) >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int32)
                 spread = state == 2
                 block[spread] = (np.flatnonzero(spread) + row0) % blocks
                 order = np.argsort(block, kind="stable")

@@ -23,12 +23,12 @@ from basketindex.llm.repeated_passages import remove_repeated_passages
 from basketindex.llm.secrets import candidates, find_secrets, train
 from corpus_pipeline import drop_repeated_lines, keep_known_languages
 
-SCHEMA = "doc_id long, text string, id string, path string"
+SCHEMA = "doc_id long, text string, id string, path string, gone string, _text string"
 
 
 def documents(spark, texts):
     """A table of texts with extra columns whose names the operators use inside."""
-    return spark.createDataFrame([(i, text, "x", None) for i, text in enumerate(texts)], SCHEMA)
+    return spark.createDataFrame([(i, text, "x", None, "y", None) for i, text in enumerate(texts)], SCHEMA)
 
 
 @pytest.fixture(scope="module")
