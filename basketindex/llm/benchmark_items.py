@@ -50,9 +50,10 @@ class ItemIndex:
             for last, (length, places) in self.automaton.iter(text):
                 for k, offset in places:
                     start = last + 1 - length - offset
-                    if start < past.get(k, -1):
-                        continue
                     item_id, item, errors = self.items[k]
+                    # At the start of a text, as many characters may be missing as there may be errors.
+                    if start < past.get(k, -errors):
+                        continue
                     if len(item) < self.min_chars and not (text[start - 1: start] in ("", " ") and text[last + 1: last + 2] in ("", " ")):
                         continue
                     if text.startswith(item, max(0, start)) and start >= 0:

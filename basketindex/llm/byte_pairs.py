@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketindex.llm import words as w
+from basketindex.llm.storage import unused_name
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 COUNTED_WORDS = 300_000
@@ -280,17 +281,15 @@ def encode(docs: DataFrame, vocabulary_file: str, text_col: str = "text", lexico
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.load(SparkFiles.get(name), mmap_mode="r")
         for batch in batches:
-            at = batch.schema.get_field_index("_text")
-            for first, data, offsets in w.text_chunks(batch.column(at)):
+            for first, data, offsets in w.text_chunks(batch.column(batch.num_columns - 1)):
                 ids, counts = _encode_chunk(data, offsets, table, *known.value)
                 part = batch.slice(first, len(offsets) - 1)
-                columns = [c for i, c in enumerate(part.columns) if i != at]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(counts), w.packed(ids.astype("<u4"), np.concatenate(([0], np.cumsum(counts))))],
-                    names=[*(x for x in batch.schema.names if x != "_text"), "n_tokens", "token_ids"])
+                    [*part.columns[:-1], pa.array(counts), w.packed(ids.astype("<u4"), np.concatenate(([0], np.cumsum(counts))))],
+                    names=[*batch.schema.names[:-1], "n_tokens", "token_ids"])
     kept = docs.drop("n_tokens", "token_ids")
     schema = kept.select("*").schema.add("n_tokens", "long").add("token_ids", "binary")
-    return kept.withColumn("_text", F.col(text_col)).mapInArrow(encoded, schema)
+    return kept.withColumn(unused_name(kept, "text"), F.col(text_col)).mapInArrow(encoded, schema)
 
 
 def _encode_chunk(data, offsets, table, vocabulary, ids, cuts) -> tuple[np.ndarray, np.ndarray]:
@@ -333,4 +332,4 @@ def decode(encoded: DataFrame, vocabulary_file: str, ids_col: str = "token_ids",
                                                  names=[*part.schema.names[:-1], text_col])
     kept = encoded.drop(text_col)
     schema = kept.select("*").schema.add(text_col, "string")
-    return kept.withColumn("_ids", F.col(ids_col)).mapInArrow(decoded, schema)
+    return kept.withColumn(unused_name(kept, "ids"), F.col(ids_col)).mapInArrow(decoded, schema)

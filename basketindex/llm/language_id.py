@@ -8,6 +8,7 @@ temperature fitted on the part of the sample it hasn't seen turns its scores int
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketindex.llm import words as w
+from basketindex.llm.storage import unused_name
 
 FEATURES = 1 << 16
 SPACE = 32
@@ -112,7 +114,8 @@ def train(labelled: DataFrame, sample_rows: int = 2000, epochs: int = 4, l1: flo
     rows = picked.mapInArrow(_samples, "lang string, grams binary, shares binary").collect()
     if not rows:
         rows = labelled.limit(sample_rows).mapInArrow(_samples, "lang string, grams binary, shares binary").collect()
-    rows.sort(key=lambda row: (w.mixed(np.frombuffer(row["grams"][:4].ljust(8, b"0"), np.uint64))[0], row["lang"], row["grams"]))
+    # Languages must take turns in training, whatever letters they share.
+    rows.sort(key=lambda row: (zlib.crc32(row["grams"]), row["lang"], row["grams"]))
     languages = sorted({row["lang"] for row in rows})
     examples = []
     for row in rows:
@@ -170,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
                                                  names=[*batch.schema.names[:-1], "lang_pred", "score"])
     kept = docs.drop("lang_pred", "score")
     schema = kept.select("*").schema.add("lang_pred", "string").add("score", "double")
-    return kept.withColumn("_text", F.col(text_col)).mapInArrow(identified, schema)
+    return kept.withColumn(unused_name(kept, "text"), F.col(text_col)).mapInArrow(identified, schema)
 
 
 def _identify_chunk(data: np.ndarray, offsets: np.ndarray, model: LanguageModel | None) -> tuple[list[str], np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketindex.llm.storage import saved
+from basketindex.llm.storage import saved, unused_name
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "local_phone", "written_email", "identity_number", "person")
@@ -34,11 +34,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+#: For each kind, texts that every match holds one of (none: it lies in a stretch of figures), and the pattern.
 _CANDIDATES = {
     4: ((), re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[-. ])[0-9]{3}[-. ][0-9]{4}(?![\w-])")),
-    5: ((" dot ", "(at)", "[at]"), re.compile(r"\b[A-Za-z0-9][\w+-]{0,40} ?(?:\(at\)|\[at\]| at ) ?[\w-]{1,60}(?: ?(?: dot |\.|\[dot\]|\(dot\)) ?[a-z]{2,10}){1,3}\b")),
+    5: ((" at ", "(at)", "[at]"), re.compile(r"\b[A-Za-z0-9][\w+-]{0,40}(?: ?\(at\) ?| ?\[at\] ?| at )[\w-]{1,60}(?:(?: dot |\.| ?\[dot\] ?| ?\(dot\) ?)[a-z]{2,10}){1,3}\b")),
     6: (("-",), re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])")),
-    7: (("Mr", "Mrs", "Ms.", "Dr.", "Prof."), re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?")),
+    7: (("Mr", "Ms", "Dr", "Prof"), re.compile(r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?")),
 }
 #: Formats that make a candidate more likely, by kind.
 _STRICT = {4: re.compile(r"\([2-9]|[2-9][0-9]{2}[-.]"), 5: re.compile(r".*(?:\(at\)|\[at\]).*|.* dot [a-z]{2,4}$"),
@@ -180,11 +181,12 @@ def written(spans: Column) -> Column:
 
 def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every span replaced by its kind in angle brackets; of overlapping spans the first counts."""
-    spans = find_personal_data(docs, id_col, text_col).groupBy(id_col).agg(F.first("spans").alias("_spans"))
+    found = unused_name(docs, "spans")
+    spans = find_personal_data(docs, id_col, text_col).groupBy(id_col).agg(F.first("spans").alias(found))
     names = F.array(*map(F.lit, KINDS))
     text = F.col(text_col)
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("past"))
-    joined = F.aggregate("_spans", start, lambda a, s: F.when(s["start"] < a["past"], a).otherwise(F.struct(
+    joined = F.aggregate(found, start, lambda a, s: F.when(s["start"] < a["past"], a).otherwise(F.struct(
         F.concat(a["done"], F.substring(text, a["past"] + 1, s["start"] - a["past"]), F.lit("<"), F.get(names, s["kind"]), F.lit(">")).alias("done"),
         s["end"].alias("past"))), lambda a: F.concat(a["done"], F.substring(text, a["past"] + 1, F.length(text))))
-    return docs.join(spans, id_col, "left").withColumn(text_col, F.when(F.size("_spans") > 0, joined).otherwise(text)).select(docs.columns)
+    return docs.join(spans, id_col, "left").withColumn(text_col, F.when(F.size(found) > 0, joined).otherwise(text)).select(docs.columns)

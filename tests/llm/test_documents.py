@@ -11,13 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketindex.llm.benchmark_items import find_benchmark_items, remove_contaminated
+from basketindex.llm.benchmark_items import ItemIndex, find_benchmark_items, plain, remove_contaminated
 from basketindex.llm.byte_pairs import decode, encode
 from basketindex.llm.language_id import identify_documents
 from basketindex.llm.language_id import train as train_languages
 from basketindex.llm.near_lines import remove_repeated_lines, repeated_lines
 from basketindex.llm.ngram_join import keep_one_per_class, near_duplicate_classes
-from basketindex.llm.personal_data import base_spans, find_personal_data, mask_personal_data, written
+from basketindex.llm.personal_data import _CANDIDATES, base_spans, candidate_spans, find_personal_data, mask_personal_data, written
 from basketindex.llm.queries import personal_data
 from basketindex.llm.repeated_passages import remove_repeated_passages
 from basketindex.llm.secrets import candidates, find_secrets, train
@@ -157,6 +157,28 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert {row["doc_id"] for row in remove_contaminated(docs, items).collect()} == {0, 1, 2, 5}
 
 
+def test_edited_items_are_found_wherever_they_stand():
+    chance = random.Random(11)
+    letters = "abcdefgh "
+    for _ in range(1500):
+        item = plain("x" + "".join(chance.choices(letters, k=chance.randint(45, 70))) + "y")
+        edited = item
+        for _ in range(chance.randint(0, 3)):
+            at = chance.choice([0, chance.randrange(len(edited)), len(edited) - 1])
+            edited = edited[:at] + chance.choice(["", "z", "z" + edited[at]]) + edited[at + 1:]
+        before, after = ("".join(chance.choices(letters, k=chance.choice([0, 0, 1, 30]))) for _ in range(2))
+        text = plain(before + edited + after)
+        row = list(range(len(item) + 1))  # edits from the start of the item to any part of the text that ends here
+        fewest = row[-1]
+        for char in text:
+            last, row = row, [0]
+            for i, other in enumerate(item, 1):
+                row.append(min(last[i] + 1, row[-1] + 1, last[i - 1] + (char != other)))
+            fewest = min(fewest, row[-1])
+        found = ItemIndex([(1, item)], 0.05, 40).find(text)
+        assert bool(found) == (fewest <= int(0.05 * len(item))), (item, text)
+
+
 def test_short_benchmark_items_are_found_as_whole_words(spark):
     texts = ["Who wrote Faust?", "So: who wrote  Faust? Goethe", "who wrote fausto", "xwho wrote faust", "who wrote fast", "xwho wrote faust, who wrote Faust"]
     items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "?!")], "item_id long, text string")
@@ -175,6 +197,18 @@ def test_strict_personal_data_equals_the_plain_patterns():
         assert [span for span in base_spans(text) if span[1] != 2] == sorted(mails + addresses + phones)
 
 
+def test_weak_candidates_need_no_hint_elsewhere():
+    # People and addresses made up for the test.
+    chance = random.Random(6)
+    parts = ["john", " at ", "gmail", ".com", " dot ", "com", "(at)", " [at] ", "[dot]", "Dr", "Dr.", "Mr ", "Mrs. ", "Prof", " ", "Anna", " Smith", "942-55-3625", "x"]
+    texts = ["write to john at gmail.com", "Dr Anna Smith said", *("".join(chance.choices(parts, k=chance.randint(1, 9))) for _ in range(20_000))]
+    for text in texts:
+        for kind in (5, 7):
+            every = [(m.start(), m.end()) for m in _CANDIDATES[kind][1].finditer(text)]
+            assert [(start, end) for start, found, end, _ in candidate_spans(text, []) if found == kind] == every
+    assert [span[:3] for text in texts[:2] for span in candidate_spans(text, [])] == [(9, 5, 26), (0, 7, 13)]
+
+
 def test_personal_data_is_written_and_masked(spark):
     docs = documents(spark, [None, "", "Mail x@y.de or card 4111 1111 1111 1111."])
     assert [row[0] for row in find_personal_data(docs).orderBy("doc_id").select(written(F.col("spans"))).collect()] == ["", "", "email:5:11,card:20:39"]
