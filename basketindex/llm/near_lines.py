@@ -63,7 +63,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     lines = _lines(docs, id_col, text_col, min_chars)
     known = saved(lines.groupBy("key").agg(F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("at"), F.count("*").alias("copies"))
-                  .withColumn("length", F.length("line")))
+                  .withColumns({"length": F.length("line"), "odd": F.expr(ODD_CHARACTERS)}))
     done = saved(_later_ones(_changed_in_one_segment(known, max_edits), known, max_edits))
     near = done.union(_later_ones(_sharing_a_segment(known, done, max_edits), known, max_edits)).distinct()
     dropped = saved(known.select("key", "at", "copies").join(near.withColumn("near", F.lit(True)), "key", "left")
@@ -84,18 +84,22 @@ def _changed_in_one_segment(known: DataFrame, max_edits: int) -> DataFrame:
         start, size = _segment("length", k, max_edits + 1)
         rest.append(f"xxhash64(length, {k}, left(line, {start}), substring(line, {start} + {size} + 1))")
     listed = known.select(F.explode(F.expr(f"array({', '.join(rest)})")).alias("rest"), F.col("key").alias("b"), "at")
-    first = saved(listed.groupBy("rest").agg(F.min_by("b", "at").alias("a"), F.count("*").alias("n")).filter("n > 1").select("rest", "a"))
-    return listed.join(_small(first), "rest").filter("a != b").select("a", "b").distinct()
+    several = saved(listed.groupBy("rest").agg(F.min("b").alias("low"), F.max("b").alias("high")).filter("low != high").select("rest"))
+    met = saved(listed.join(_small(several), "rest"))
+    first = met.groupBy("rest").agg(F.min_by("b", "at").alias("a"))
+    return met.join(first, "rest").filter("a != b").select("a", "b").distinct()
 
 
 def _sharing_a_segment(known: DataFrame, done: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of lines that share a segment near its place and have almost the same letters, unless both are ``done``."""
     index, probes = segment_keys(max_edits)
-    keyed = (known.join(_small(done.withColumn("done", F.lit(True))), "key", "left")
-             .select("key", F.coalesce("done", F.lit(False)).alias("done"), F.expr(ODD_CHARACTERS).alias("odd"),
-                     F.expr(f"array({', '.join(index)})").alias("index"), F.expr(f"array({', '.join(probes)})").alias("probes")))
-    listed = keyed.select(F.explode("index").alias("segment"), F.col("key").alias("a"), F.col("odd").alias("a_odd"), F.col("done").alias("a_done"))
-    probing = keyed.select(F.explode("probes").alias("segment"), F.col("key").alias("b"), F.col("odd").alias("b_odd"), F.col("done").alias("b_done"))
+    marked = known.join(_small(done.withColumn("done", F.lit(True))), "key", "left").withColumn("done", F.coalesce("done", F.lit(False)))
+
+    def by_segment(keys: list[str], name: str) -> DataFrame:
+        # Spark would compute the keys again for each of them, if they didn't leave through a generator of their own.
+        rows = marked.select(F.expr(f"inline(array(named_struct('{name}', key, '{name}_odd', odd, '{name}_done', done, 'segments', array({', '.join(keys)}))))"))
+        return rows.select(F.explode("segments").alias("segment"), name, f"{name}_odd", f"{name}_done")
+    listed, probing = by_segment(index, "a"), by_segment(probes, "b")
     met = listed.join(probing, "segment").filter(f"a != b and not (a_done and b_done) and bit_count(a_odd ^ b_odd) <= {2 * max_edits}")
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
