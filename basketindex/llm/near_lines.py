@@ -5,9 +5,6 @@ segment stays whole in the other, near its old place. So every distinct line is
 by its segments, and probed with those of its own substrings that could match a segment of
 a line of equal or slightly smaller length. Lines that meet and have almost the same letters are
 verified by banded edit distance. All of it is built-in column functions.
-
-Large groups of edited copies would meet in all pairs. So every line is compared first with the earliest
-one that differs in a single segment; two lines that are known to repeat others needn't meet any more.
 """
 
 from __future__ import annotations
@@ -62,56 +59,27 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     do and each of them equals a line of an earlier document. Blank lines and null texts are left alone.
     """
     lines = _lines(docs, id_col, text_col, min_chars)
-    known = saved(lines.groupBy("key").agg(F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("at"), F.count("*").alias("copies"))
-                  .withColumns({"length": F.length("line"), "odd": F.expr(ODD_CHARACTERS)}))
-    done = saved(_later_ones(_changed_in_one_segment(known, max_edits), known, max_edits))
-    near = done.union(_later_ones(_sharing_a_segment(known, done, max_edits), known, max_edits)).distinct()
-    dropped = saved(known.select("key", "at", "copies").join(near.withColumn("near", F.lit(True)), "key", "left")
-                    .filter("near or copies > 1").select("key", "at", "near"))
-    longer = saved(lines.select("id", "line_no", "key").join(_small(dropped), "key")
-                   .filter(F.col("near") | (F.struct("id", "line_no") != F.col("at"))).select("id", "line_no"))
-    return longer.union(_short_lines_of_copies(docs, id_col, text_col, min_chars, longer)).withColumnRenamed("id", id_col)
-
-
-def _changed_in_one_segment(known: DataFrame, max_edits: int) -> DataFrame:
-    """Pair each line with the earliest one that is equal outside one segment.
-
-    There is one such line for each segment, however many lines there are. In a large group of
-    edited copies this already tells most of them to be repetitions.
-    """
-    rest = []
-    for k in range(max_edits + 1):
-        start, size = _segment("length", k, max_edits + 1)
-        rest.append(f"xxhash64(length, {k}, left(line, {start}), substring(line, {start} + {size} + 1))")
-    listed = known.select(F.explode(F.expr(f"array({', '.join(rest)})")).alias("rest"), F.col("key").alias("b"), "at")
-    several = saved(listed.groupBy("rest").agg(F.min("b").alias("low"), F.max("b").alias("high")).filter("low != high").select("rest"))
-    met = saved(listed.join(_small(several), "rest"))
-    first = met.groupBy("rest").agg(F.min_by("b", "at").alias("a"))
-    return met.join(first, "rest").filter("a != b").select("a", "b").distinct()
-
-
-def _sharing_a_segment(known: DataFrame, done: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of lines that share a segment near its place and have almost the same letters, unless both are ``done``."""
     index, probes = segment_keys(max_edits)
-    marked = known.join(_small(done.withColumn("done", F.lit(True))), "key", "left").withColumn("done", F.coalesce("done", F.lit(False)))
-
-    def by_segment(keys: list[str], name: str) -> DataFrame:
-        # Spark would compute the keys again for each of them, if they didn't leave through a generator of their own.
-        rows = marked.select(F.expr(f"inline(array(named_struct('{name}', key, '{name}_odd', odd, '{name}_done', done, 'segments', array({', '.join(keys)}))))"))
-        return rows.select(F.explode("segments").alias("segment"), name, f"{name}_odd", f"{name}_done")
-    listed, probing = by_segment(index, "a"), by_segment(probes, "b")
-    met = listed.join(probing, "segment").filter(f"a != b and not (a_done and b_done) and bit_count(a_odd ^ b_odd) <= {2 * max_edits}")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _later_ones(pairs: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
-    """``key`` of the later line of each pair that is at most ``max_edits`` apart."""
-    pairs = saved(pairs)
+    distinct = (lines.select("key", F.expr(f"array({', '.join([*index, *probes, ODD_CHARACTERS, 'cast(length as long)'])})").alias("keys"))
+                .groupBy("key").agg(F.first("keys").alias("keys")))
+    listed = distinct.select(F.explode(F.slice("keys", 1, len(index))).alias("segment"), F.col("key").alias("a"),
+                             F.element_at("keys", -2).alias("a_odd"), F.element_at("keys", -1).alias("a_length"))
+    probing = distinct.select(F.explode(F.slice("keys", len(index) + 1, len(probes))).alias("segment"), F.col("key").alias("b"),
+                              F.element_at("keys", -2).alias("b_odd"), F.element_at("keys", -1).alias("b_length"))
+    # Lines of equal length find each other from both sides, so one of them is enough.
+    met = listed.join(probing, "segment").filter(f"(a < b or a_length < b_length) and a != b and bit_count(a_odd ^ b_odd) <= {2 * max_edits}")
+    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = saved(known.join(_small(wanted), "key", "left_semi").select("key", "line", "at"))
-    return (pairs.join(texts.toDF("a", "a_line", "a_at"), "a").join(texts.toDF("b", "b_line", "b_at"), "b")
+    texts = saved(lines.join(_small(wanted), "key", "left_semi").groupBy("key")
+                  .agg(F.first("line").alias("line"), F.min(F.struct("id", "line_no")).alias("at")))
+    near = (pairs.join(texts.toDF("a", "a_line", "a_at"), "a").join(texts.toDF("b", "b_line", "b_at"), "b")
             .filter(F.levenshtein("a_line", "b_line", max_edits) >= 0)
             .select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("key")).distinct())
+    first = lines.groupBy("key").agg(F.min(F.struct("id", "line_no")).alias("at"), F.count("*").alias("copies")).filter("copies > 1").select("key", "at")
+    dropped = saved(first.join(near.withColumn("near", F.lit(True)), "key", "full"))
+    longer = saved(lines.select("id", "line_no", "key").join(_small(dropped), "key")
+                   .filter(F.col("near") | (F.struct("id", "line_no") != F.col("at"))).select("id", "line_no"))
+    return longer.union(_short_lines_of_copies(docs, id_col, text_col, min_chars, longer)).withColumnRenamed("id", id_col)
 
 
 def _short_lines_of_copies(docs: DataFrame, id_col: str, text_col: str, min_chars: int, repeated: DataFrame) -> DataFrame:
