@@ -17,6 +17,7 @@ from basketindex.llm.ngram_join import near_duplicate_classes
 from basketindex.llm.packing import pack_documents
 from basketindex.llm.personal_data import BASE_KINDS, find_personal_data, written
 from basketindex.llm.repeated_passages import remove_repeated_passages
+from basketindex.llm.secrets import find_secrets, found_at, learn_language, review_findings, train
 from basketindex.llm.source_terms import source_divergence
 from basketindex.llm.vector_neighbours import near_duplicate_vectors
 from basketindex.llm.word_runs import collapse_runs
@@ -54,6 +55,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
+def _scanned(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return spark.read.parquet(f"{folder}/judged_findings.parquet"), spark.read.parquet(f"{folder}/scanned_texts.parquet")
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents, by a forest trained on the judged findings of the settings and scripts."""
+    judged, texts = _scanned(spark, folder)
+    return find_secrets(_documents(spark, folder), train(found_at(judged, texts), learn_language(texts)))
+
+
+def reviewed_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each judged finding with the forest's score and whether it would remove it, to count false positives and secrets removed."""
+    return review_findings(*_scanned(spark, folder))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number and digest of its tokens, and the digest of the text they decode to."""
     path = byte_pair_file()

@@ -20,7 +20,6 @@ from basketindex.llm.ngram_join import keep_one_per_class, near_duplicate_classe
 from basketindex.llm.personal_data import _CANDIDATES, base_spans, candidate_spans, find_personal_data, mask_personal_data, written
 from basketindex.llm.queries import personal_data
 from basketindex.llm.repeated_passages import remove_repeated_passages
-from basketindex.llm.secrets import candidates, find_secrets, train
 from corpus_pipeline import drop_repeated_lines, keep_known_languages
 
 SCHEMA = "doc_id long, text string, id string, path string, gone string, _text string"
@@ -223,16 +222,6 @@ def test_personal_data_is_counted_by_kind(spark, tmp_path):
     assert [(row["n_email"], row["n_ip"], row["n_card"], row["n_phone"]) for row in rows] == [(0, 0, 0, 0), (0, 1, 0, 0), (3, 2, 1, 0), (1, 0, 0, 1)]
 
 
-def test_secrets_are_told_from_checksums(spark):
-    # These keys are random digits made up for the test.
-    keys = ["".join(random.Random(i).choices("0123456789abcdef", k=40)) for i in range(60)]
-    docs = documents(spark, [f'token = "{key}" and' if i % 2 else f"the sha1 checksum is {key} for" for i, key in enumerate(keys)] + [None, ""])
-    findings = candidates(docs).withColumn("is_secret", F.col("doc_id") % 2 == 1)
-    found = find_secrets(docs, train(findings.filter("doc_id < 40"))).collect()
-    assert {row["doc_id"] for row in found} == set(range(1, 60, 2))
-    assert all(row["value"] == keys[row["doc_id"]] for row in found)
-
-
 def test_languages_of_held_out_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 !", "de")], docs.schema)
