@@ -118,3 +118,22 @@ runs AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY product_id ORDER BY dt) AS
 SELECT product_id, category_id, name, min(dt) AS valid_from,
        nullif(max(coalesce(next_dt, DATE '9999-12-31')), DATE '9999-12-31') AS valid_to, count(*) AS snapshots
 FROM runs GROUP BY product_id, category_id, name, run"""
+
+INDEX_REVISIONS = _ALL + f""",
+lags AS (SELECT unnest([1, 2, 7, 14]) AS lag_days),
+arrived AS (SELECT valid.*, arrived_at FROM valid JOIN loaded USING (file_id) WHERE change_date >= DATE '{BASE_DATE}'),
+early AS (SELECT lag_days, change_date AS date, product_id, category_id, exp(avg(ln(price))) AS price
+          FROM arrived, lags WHERE arrived_at < change_date + lag_days GROUP BY ALL),
+early_base AS (SELECT lag_days, date, product_id, category_id, exp(avg(ln(price))) AS base_price
+               FROM arrived, (SELECT DISTINCT lag_days, date FROM early)
+               WHERE change_date = DATE '{BASE_DATE}' AND arrived_at < date + lag_days GROUP BY ALL),
+early_pairs AS (SELECT e.*, base_price, weight FROM early e JOIN basket USING (product_id)
+                JOIN early_base b ON b.lag_days = e.lag_days AND b.date = e.date AND b.product_id = e.product_id),
+early_sums AS (SELECT lag_days, date, if(grouping(category_id) = 1, 'total', 'category') AS index_level,
+                      if(grouping(category_id) = 1, 0, category_id) AS category_id, {_PAIR_SUMS}
+               FROM early_pairs GROUP BY GROUPING SETS ((lag_days, date), (lag_days, date, category_id))),
+early_values AS (SELECT lag_days, date, index_level, category_id, {_GUARDED} FROM early_sums),
+early_long AS ({_LONG.format(table='early_values')})
+SELECT lag_days, date, index_level, category_id, index_type, e.index_value AS first_value, a.index_value AS final_value,
+       round(a.index_value - e.index_value, 9) AS revision
+FROM (all_indices CROSS JOIN lags) a LEFT JOIN early_long e USING (lag_days, date, index_level, category_id, index_type)"""
