@@ -99,6 +99,12 @@ def typed_distinct_lines(lines: DataFrame, extra_raw: tuple[str, ...] = ()) -> D
     return typed_price_lines(distinct_lines(lines.select(*wanted)), extra_raw)
 
 
+def typed_line_keys(lines: DataFrame) -> DataFrame:
+    """Only what decides whether a line is kept: ``file_id, line_no, product_id, change_date``, typed, copies removed."""
+    cells = [c for c in PRICE_CELLS if c.alias in ("product_id", "change_date")]
+    return typed_price_lines(distinct_lines(lines.select("file_id", "line_no", *[c.source for c in cells])), cells=cells)
+
+
 def usable_rows(typed: DataFrame) -> DataFrame:
     """Rows of typed lines that the price table keeps, in its column order."""
     return keep_usable_lines(typed).select(

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.staging import DATE, CellKinds, stage_cells
-
 LOADED = "loaded"
 NOT_CSV = "not_csv"
 REDELIVERY = "redelivery"
@@ -70,11 +68,6 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def lines_of_loaded_files(price_lines: DataFrame, price_files: DataFrame) -> DataFrame:
-    """Price lines of loaded files, each ``(file_id, line_no)`` once, with ``source_path``."""
-    return distinct_lines(loaded_lines(price_lines, price_files))
-
-
 def file_name_date(path_col) -> F.Column:
     """Date from the first run of eight digits in the last path segment."""
     name = F.regexp_extract(path_col, r"([^/]*)$", 1)
@@ -82,36 +75,15 @@ def file_name_date(path_col) -> F.Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-def price_load_report(loaded: DataFrame, lines: DataFrame, kept: DataFrame) -> DataFrame:
+def price_load_report(loaded: DataFrame, typed: DataFrame) -> DataFrame:
     """Per loaded file: ``file_id, path, kept_rows, business_date, skipped``.
 
     ``loaded``: the selected deliveries (``file_id, path``);
-    ``lines``: their deduplicated raw lines (``file_id, line_no, change_date``);
-    ``kept``: their cleaned rows (``file_id``).
+    ``typed``: their lines, copies removed, with ``file_id, line_no, product_id,
+    change_date`` parsed.  A line is kept when its id is positive and its date parsed.
     The business date is the first parseable ``change_date`` in line order,
     else the date in the file name; header-only files still get a row.
     """
-    first_dated = (stage_cells(lines, ["file_id", "line_no"], [CellKinds("d", "change_date", DATE)])
-                   .where(F.col("d").isNotNull())
-                   .groupBy("file_id")
-                   .agg(F.min_by("d", "line_no").alias("first_date")))
-    kept_counts = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("kept_rows"))
-    business = F.coalesce(F.col("first_date"), file_name_date(F.col("path")))
-    return (loaded.select("file_id", "path")
-            .join(kept_counts, "file_id", "left")
-            .join(first_dated, "file_id", "left")
-            .select("file_id", "path",
-                    F.coalesce("kept_rows", F.lit(0)).cast("long").alias("kept_rows"),
-                    business.alias("business_date"),
-                    business.isNull().alias("skipped")))
-
-
-def price_load_report_from_typed(loaded: DataFrame, typed: DataFrame) -> DataFrame:
-    """The same report from typed, deduplicated lines, in one aggregation.
-
-    ``typed`` has ``file_id, line_no, product_id, change_date`` with cells
-    already parsed; a line is kept when its id is positive and its date parsed.
-    """
     usable = (F.col("product_id") > 0) & F.col("change_date").isNotNull()
     per_file = typed.groupBy("file_id").agg(
         F.count_if(usable).alias("kept_rows"),

@@ -27,6 +27,19 @@ def daily_geometric_price(valid: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("observations")))
 
 
+def price_sums(valid: DataFrame) -> DataFrame:
+    """Per day, product and category, the parts of the geometric mean that add up over loads: ``log_sum, observations``."""
+    return (valid.groupBy(*DAILY_PRICE_KEYS)
+            .agg(F.sum(F.ln("price")).alias("log_sum"), F.count(F.lit(1)).alias("observations")))
+
+
+def daily_price_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`daily_geometric_price` of all the prices behind ``sums``, the :func:`price_sums` of any number of loads."""
+    return (sums.groupBy(*DAILY_PRICE_KEYS)
+            .agg(F.exp(F.sum("log_sum") / F.sum("observations")).alias("price"),
+                 F.sum("observations").alias("observations")))
+
+
 def store_price_dispersion(valid: DataFrame) -> DataFrame:
     """The geometric mean of each day, product and category with the spread of the store prices behind it.
 

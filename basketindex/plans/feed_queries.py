@@ -18,7 +18,7 @@ from ..functions.staging import DATE, DOUBLE, LONG, TEXT, CellKinds, stage_cells
 from ..operators import base_date as base_ops
 from ..operators import basket as basket_ops
 from ..operators import cleaning, files, indices, prices
-from ..schemas import DEFAULT_BASE_DATE, LEVEL_CATEGORY, LEVEL_TOTAL
+from ..schemas import DEFAULT_BASE_DATE, LEVEL_CATEGORY, LEVEL_TOTAL, PRICE_COLUMNS
 from ..sources import RawFeeds, read_feed_tables
 
 
@@ -72,27 +72,29 @@ def _feeds(spark: SparkSession, root: str) -> RawFeeds:
     return read_feed_tables(spark, root)
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def _lines(spark: SparkSession, root: str, *cells: str) -> DataFrame:
+    """The given cells of each loaded line; the others don't travel through the shuffle that removes copies."""
     feeds = _feeds(spark, root)
-    return files.lines_of_loaded_files(feeds.price_lines, feeds.price_files)
+    lines = files.loaded_lines(feeds.price_lines, feeds.price_files)
+    return files.distinct_lines(lines.select("file_id", "line_no", *cells))
 
 
 # --- cleaning -------------------------------------------------------------
 
 def conform_columns(spark: SparkSession, root: str) -> DataFrame:
     """Loaded price lines with the five price cells as text, '' where absent."""
-    return cleaning.conform_columns(_lines(spark, root))
+    return cleaning.conform_columns(_lines(spark, root, *PRICE_COLUMNS))
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """The name cell of each loaded line, trimmed, null tokens as ''."""
-    return stage_cells(_lines(spark, root), ["file_id", "line_no"],
+    return stage_cells(_lines(spark, root, "name"), ["file_id", "line_no"],
                        [CellKinds("name_clean", "name", TEXT, "")])
 
 
 def coerce_ints(spark: SparkSession, root: str) -> DataFrame:
     """The product id cell of each loaded line as an integer (0 or null when bad)."""
-    typed = stage_cells(_lines(spark, root), ["file_id", "line_no"],
+    typed = stage_cells(_lines(spark, root, "product_id"), ["file_id", "line_no"],
                         [CellKinds("value_or_null", "product_id", LONG)])
     return typed.select("file_id", "line_no",
                         F.coalesce("value_or_null", F.lit(0).cast("long")).alias("value_or_zero"),
@@ -101,7 +103,7 @@ def coerce_ints(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_floats(spark: SparkSession, root: str) -> DataFrame:
     """The price cell of each loaded line as a finite double (0.0 or null when bad)."""
-    typed = stage_cells(_lines(spark, root), ["file_id", "line_no"],
+    typed = stage_cells(_lines(spark, root, "price"), ["file_id", "line_no"],
                         [CellKinds("value_or_null", "price", DOUBLE)])
     return typed.select("file_id", "line_no",
                         F.coalesce("value_or_null", F.lit(0.0)).alias("value_or_zero"),
@@ -110,7 +112,7 @@ def coerce_floats(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_dates(spark: SparkSession, root: str) -> DataFrame:
     """The change date cell of each loaded line as a date (null when bad)."""
-    return stage_cells(_lines(spark, root), ["file_id", "line_no"],
+    return stage_cells(_lines(spark, root, "change_date"), ["file_id", "line_no"],
                        [CellKinds("value", "change_date", DATE)])
 
 
@@ -150,9 +152,8 @@ def price_load_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows kept and business date per loaded price file."""
     feeds = _feeds(spark, root)
     loaded = files.loaded_files(feeds.price_files)
-    raw = files.loaded_lines(feeds.price_lines, feeds.price_files)
-    kept = cleaning.clean_price_lines(raw)
-    return files.price_load_report(loaded, files.distinct_lines(raw), kept)
+    lines = feeds.price_lines.join(loaded.select("file_id"), "file_id", "left_semi")
+    return files.price_load_report(loaded, cleaning.typed_line_keys(lines))
 
 
 # --- prices and basket ----------------------------------------------------

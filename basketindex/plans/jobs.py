@@ -21,7 +21,7 @@ from ..operators import basket as basket_ops
 from ..operators import cleaning, files, indices, prices
 from ..schemas import DEFAULT_BASE_DATE, RESULT_COLUMNS
 from ..sources import RawFeeds
-from .store import REPORTED_TABLES, Store
+from .store import REPORTED_TABLES, Store, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -82,25 +82,28 @@ def load_price_files(feeds: RawFeeds, store: Store, selected: DataFrame | None =
 
     ``selected`` optionally narrows the deliveries considered (``file_id,
     path, arrived_at``).  The new files' lines are typed once and kept on
-    the executors (memory, spilling to disk) for the two writes that follow:
-    rows go to ``product_price`` under a new load id first, and the ledger
-    rows that make them visible are written last.  A stop in between leaves
+    the executors (memory, spilling to disk) for the writes that follow:
+    rows go to ``product_price`` and their daily sums to ``price_sums`` under
+    a new load id first, and the ledger rows that make both visible are
+    written last.  A stop in between leaves
     nothing visible and a rerun loads the files again.  A file without any
     line is reported with no rows but not committed: its lines may still land.
     """
     store.ensure_tables()
+    _ensure_sums(store)
     deliveries = feeds.price_files if selected is None else selected
-    pending = _pending_files(feeds.with_price_files(deliveries), store).select("file_id", "path")
+    pending = _pending_files(feeds.with_price_files(deliveries), store).select("file_id", "path", "arrived_at")
     pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
     load_id = uuid.uuid4().hex
-    raw = feeds.price_lines.join(pending.select("file_id", F.col("path").alias("source_path")),
-                                 "file_id")
+    raw = feeds.lines_of(pending).join(pending.select("file_id", F.col("path").alias("source_path")),
+                                       "file_id")
     typed = cleaning.typed_distinct_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = cleaning.usable_rows(typed).withColumn("load_id", F.lit(load_id))
         store.append("product_price", _stamp(rows, "load_time"))
+        store.append("price_sums", prices.price_sums(prices.valid_prices(rows)).withColumn("load_id", F.lit(load_id)))
         present = pending.join(typed.select("file_id").distinct(), "file_id", "left_semi")
-        report = files.price_load_report_from_typed(present, typed)
+        report = files.price_load_report(present, typed)
         ledger = report.select(F.col("path").alias("source_path"), "file_id",
                                F.lit(load_id).alias("load_id"), "kept_rows", "business_date")
         store.append("price_loads", _stamp(ledger, "load_time"))
@@ -151,6 +154,7 @@ def full_import(feeds: RawFeeds, store: Store) -> DataFrame:
     # The ledger goes first: after a stop in between, every file counts as pending again.
     store.overwrite("price_loads", store.empty("price_loads"))
     store.overwrite("product_price", store.empty("product_price"))
+    store.overwrite("price_sums", store.empty("price_sums"))
     load_price_files(feeds, store)
     return _union_all([store.count_rows(t) for t in ("category", "product_full", "product_price")]) \
         .withColumnRenamed("row_count", "rows")
@@ -164,13 +168,28 @@ def verify_counts(store: Store) -> DataFrame:
 
 # --- computes -------------------------------------------------------------
 
+def _ensure_sums(store: Store) -> None:
+    """Write ``price_sums`` from ``product_price`` in a warehouse where no write of them has ever been completed."""
+    if path_exists(store.spark, f"{store.location('price_sums')}/_SUCCESS") or not path_exists(store.spark, store.location("product_price")):
+        return
+    store.ensure_tables(["price_sums"])
+    valid = prices.valid_prices(store.read("product_price"))
+    store.overwrite("price_sums", valid.groupBy("load_id", *prices.DAILY_PRICE_KEYS).agg(
+        F.sum(F.ln("price")).alias("log_sum"), F.count(F.lit(1)).alias("observations")))
+
+
+def _committed_sums(store: Store) -> DataFrame:
+    """The daily sums of all committed loads: at most one row per load, day, product and category, however many prices."""
+    _ensure_sums(store)
+    return store.of_loads("price_sums", store.read("price_loads"))
+
+
 def _daily(store: Store) -> DataFrame:
-    return prices.daily_geometric_price(prices.valid_prices(store.committed_prices()))
+    return prices.daily_price_of_sums(_committed_sums(store))
 
 
 def resolve_stored_base(store: Store, requested: str) -> base_ops.BaseResolution:
-    valid = prices.valid_prices(store.committed_prices())
-    return base_ops.resolve_base(valid, store.read("product_full"), requested)
+    return base_ops.resolve_base(_committed_sums(store), store.read("product_full"), requested)
 
 
 def _index_rows(store: Store, base, dates=None) -> DataFrame:
@@ -251,7 +270,7 @@ def compute_indices_for_date(store: Store, day: str, base_date: str = DEFAULT_BA
 def compute_latest(store: Store, base_date: str = DEFAULT_BASE_DATE) -> DataFrame:
     """Recompute the latest date with a valid price; nothing when there is none."""
     store.open_tables()
-    latest = prices.price_date_range(prices.valid_prices(store.committed_prices())).first()["max_date"]
+    latest = prices.price_date_range(_committed_sums(store)).first()["max_date"]
     if latest is None:
         return stored_result(store).limit(0)
     return compute_indices_for_date(store, latest.isoformat(), base_date)
@@ -288,8 +307,7 @@ def recompute_after_load(store: Store, ledger: DataFrame,
     base = resolution.resolved_base if resolution.usable else requested
     open_loads = [r[0] for r in _loads_to_compute(store).collect()]
     loads = ledger.select("load_id").union(_loads_to_compute(store)).distinct()
-    new_prices = prices.valid_prices(store.read("product_price").join(loads, "load_id", "left_semi"))
-    touched = (new_prices.where(F.col("change_date") >= F.lit(base))
+    touched = (store.of_loads("price_sums", loads).where(F.col("change_date") >= F.lit(base))
                .select(F.col("change_date").alias("date")).distinct())
     if not resolution.usable or (fixed_base and base != requested):
         return touched

@@ -2,10 +2,11 @@
 
 A :class:`Store` is a warehouse folder holding the four tables as Parquet
 (partitioned by date where the data is dated) plus ``price_loads``, the
-ledger of price files committed to ``product_price``, and ``computed_loads``,
-the loads that the stored indices already include.  The tables are
-registered in a catalog database named after the folder, so the usual
-``INSERT OVERWRITE ... PARTITION`` statements replace exactly one day.
+ledger of price files committed to ``product_price``, ``price_sums``, what
+each load adds to the daily mean prices, and ``computed_loads``, the loads
+that the stored indices already include.  The tables are registered in a
+catalog database named after the folder, so the usual ``INSERT OVERWRITE ...
+PARTITION`` statements replace exactly one day.
 
 Price loads are exactly-once per file: rows are appended under a fresh
 ``load_id`` and become visible only when the ledger row of their file is
@@ -25,10 +26,13 @@ from pyspark.sql import functions as F
 from ..intermediate import shared_folder
 from ..schemas import PARTITION_COLUMN, TABLE_SCHEMAS
 
-TABLES = ("category", "product_full", "product_price", "index_result", "price_loads",
+TABLES = ("category", "product_full", "product_price", "price_sums", "index_result", "price_loads",
           "computed_loads")
 REPORTED_TABLES = ("category", "product_full", "product_price", "index_result")
 
+#: Load ids that every executor may hold: at about 60 bytes each, 30 MB.
+BROADCAST_LOADS = 500_000
+
 
 def new_store_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique warehouse folder under the shared folder."""
@@ -108,13 +112,17 @@ class Store:
         return self.spark.table(self.name(table)).select(*TABLE_SCHEMAS[table].fieldNames())
 
     def committed_prices(self) -> DataFrame:
-        """``product_price`` rows whose file load was committed to the ledger.
+        """``product_price`` rows whose file load was committed to the ledger."""
+        return self.of_loads("product_price", self.read("price_loads"))
+
+    def of_loads(self, table: str, loads: DataFrame) -> DataFrame:
+        """The rows of ``table`` that the given loads (``load_id``) wrote.
 
-        The ledger has one row per loaded file, so the semi join's build side
-        is small; adaptive execution broadcasts it.
+        One load may have written most of the table, so the rows stay where they are: the ids are
+        counted and broadcast. Spark joins by shuffle beyond :data:`BROADCAST_LOADS`.
         """
-        loads = self.read("price_loads").select("load_id").distinct()
-        return self.read("product_price").join(loads, "load_id", "left_semi")
+        ids = loads.select("load_id").distinct()
+        return self.read(table).join(F.broadcast(ids) if ids.count() <= BROADCAST_LOADS else ids, "load_id", "left_semi")
 
     def count_rows(self, table: str) -> DataFrame:
         """One row ``table_name, row_count`` (-1 when the table does not exist)."""

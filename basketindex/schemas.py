@@ -63,6 +63,16 @@ INDEX_RESULT = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+# Per load, day, product and category: what its valid prices add to the geometric mean.
+PRICE_SUMS = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("category_id", T.LongType()),
+    T.StructField("log_sum", T.DoubleType()),
+    T.StructField("observations", T.LongType()),
+    T.StructField("load_id", T.StringType()),
+    T.StructField("change_date", T.DateType()),
+])
+
 # Ledger of price files committed to product_price, one row per path.
 PRICE_LOADS = T.StructType([
     T.StructField("source_path", T.StringType()),
@@ -74,12 +84,14 @@ PRICE_LOADS = T.StructType([
 ])
 
 # Partition column of each partitioned table.
-PARTITION_COLUMN = {"product_full": "dt", "product_price": "change_date", "index_result": "date"}
+PARTITION_COLUMN = {"product_full": "dt", "product_price": "change_date", "price_sums": "change_date",
+                    "index_result": "date"}
 
 TABLE_SCHEMAS = {
     "category": CATEGORY,
     "product_full": PRODUCT_FULL,
     "product_price": PRODUCT_PRICE,
+    "price_sums": PRICE_SUMS,
     "index_result": INDEX_RESULT,
     "price_loads": PRICE_LOADS,
     "computed_loads": T.StructType([T.StructField("load_id", T.StringType())]),

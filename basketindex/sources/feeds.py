@@ -40,6 +40,10 @@ FEED_SCHEMAS = {
 }
 
 
+#: Partition column of landed price lines: the day on which their file arrived.
+ARRIVAL_DAY = "arrival_day"
+
+
 @dataclass(frozen=True)
 class RawFeeds:
     categories: DataFrame
@@ -49,6 +53,21 @@ class RawFeeds:
 
     root: str | None = None
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The part of ``price_lines`` that can hold lines of ``files`` (``file_id, arrived_at``), to be joined with them.
+
+        One row about the files becomes a filter that the scan uses: folders of other arrival days are not
+        listed (see :func:`land_price_lines`), and Parquet row groups with other file ids are skipped.
+        """
+        day = F.to_date("arrived_at")
+        ids = files.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high"), F.collect_set(day).alias("days"),
+                        F.count_if(day.isNull()).alias("undated")).first()
+        lines = self.price_lines.where(F.col("file_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
+        if ARRIVAL_DAY not in lines.columns:
+            return lines
+        arrived = F.col(ARRIVAL_DAY).isin(ids["days"])
+        return lines.where(arrived | F.col(ARRIVAL_DAY).isNull() if ids["undated"] else arrived)
+
     def reread(self) -> "RawFeeds":
         """The same feeds with the files that their folder holds by now."""
         return self if self.root is None else read_feed_tables(self.price_lines.sparkSession, self.root)
@@ -76,6 +95,17 @@ def read_feed_tables(spark: SparkSession, root: str) -> RawFeeds:
     )
 
 
+def land_price_lines(lines: DataFrame, price_files: DataFrame, root: str) -> None:
+    """Append price lines to the landing table under ``root``, in one folder per day on which their files arrived.
+
+    A later load then reads only the days of its own files. Lines are sorted by file, so within a day it
+    reads little more than those files. Lines of files missing in ``price_files`` land as undated.
+    """
+    arrivals = price_files.select("file_id", F.to_date("arrived_at").alias(ARRIVAL_DAY)).dropDuplicates(["file_id"])
+    (lines.join(arrivals, "file_id", "left").hint("rebalance", ARRIVAL_DAY).sortWithinPartitions(ARRIVAL_DAY, "file_id")
+     .write.mode("append").partitionBy(ARRIVAL_DAY).parquet(table_path(root, "price_lines")))
+
+
 def deliveries_before(price_files: DataFrame, cutoff: str) -> DataFrame:
     """Deliveries that arrived strictly before ``cutoff`` (a wall-clock timestamp text).
 
