@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from basketindex.operators import files
+from basketindex.plans import export, jobs
+from basketindex.plans.store import Store, new_store_folder
+
+from test_indices import CATEGORIES, GOLDEN_PRODUCTS, golden_lines
+from feeds_builder import feeds
 
 
 def test_copies_are_removed_as_by_distinct(spark):
@@ -28,3 +35,28 @@ def test_only_repeated_lines_are_shuffled(spark, tmp_path):
     shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "name" in line]
     assert len(shuffled) == 1  # the distinct of the repeated lines
     assert "SortMergeJoin" not in plan
+
+
+def test_price_rows_are_written_as_read_and_older_folders_keep_their_layout(spark):
+    raw = feeds(spark, CATEGORIES, GOLDEN_PRODUCTS, golden_lines())
+    store = Store(spark, new_store_folder(spark, "test-layout"))
+    jobs.load_price_files(raw, store)
+    assert store.partition_column("product_price") is None
+    expected = sorted(store.committed_prices().drop("load_id", "load_time").collect())
+
+    older = Store(spark, new_store_folder(spark, "test-older-layout"))
+    empty = older.empty("product_price").drop("change_date")
+    empty.unionByName(spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema])) \
+        .withColumn("change_date", F.lit("2025-05-01").cast("date")) \
+        .write.partitionBy("change_date").parquet(older.location("product_price"))
+    jobs.load_price_files(raw, older)
+    assert older.partition_column("product_price") == "change_date"
+    assert sorted(older.committed_prices().drop("load_id", "load_time").collect()) == expected
+
+
+def test_a_large_csv_export_has_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "RECORDS_PER_FILE", 10)
+    table = spark.range(35).coalesce(1).select("id", F.lit("two\nlines").alias("name"))
+    export.write_csv(table, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 4
+    assert sorted(export.read_csv(spark, str(tmp_path / "out"), table.schema).collect()) == sorted(table.collect())
