@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketindex.functions import clean_text, parse_date, parse_double, parse_long
+from basketindex.operators.cleaning import typed_price_lines
 
 
 def _one_column(spark, values, expr):
@@ -61,3 +65,23 @@ def test_parsers_build_one_expression_each(spark):
     plan = df.select(parse_long("s"), parse_double("s"), parse_date("s"), clean_text("s"),
                      F.lit(1))._jdf.queryExecution().analyzed().toString()
     assert "PythonUDF" not in plan
+
+
+def test_typing_a_price_line_is_compiled(spark, tmp_path):
+    """The JVM never compiles a method of more than 8,000 bytes, which makes typing several times slower."""
+    cells = "product_id string, category_id string, name string, price string, change_date string"
+    spark.createDataFrame([], f"{cells}, file_id long, line_no int, source_path string").write.parquet(str(tmp_path / "lines"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        typed_price_lines(spark.read.parquet(str(tmp_path / "lines"))).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("cell, expected", [
+    ("2025-05", "2025-05-01"), ("2025", "2025-01-01"), ("2025-05-17 23:59", "2025-05-17"), ("2025-5-17 23:59", None),
+    ("2025-05-17 junk", None), ("2025/05-17", None), ("20250230", None), ("02/30/2025", None), ("2025-05-17T10:11:12.5Z", "2025-05-17"),
+])
+def test_parse_date_takes_no_more_than_the_layouts(spark, cell, expected):
+    want = None if expected is None else dt.date.fromisoformat(expected)
+    assert _one_column(spark, [cell], parse_date("s")) == [want]
