@@ -210,11 +210,19 @@ def compute_indices_all(store: Store, base_date: str = DEFAULT_BASE_DATE,
     :class:`ComputeError` and writes nothing when the base is not usable.
     """
     store.ensure_tables()
+    return _compute_all(store, _usable_base(store, base_date), recompute)
+
+
+def _usable_base(store: Store, base_date: str) -> dt.date:
     resolution = resolve_stored_base(store, base_date)
     if not resolution.usable:
         raise ComputeError(f"cannot compute indices: {resolution}")
+    return resolution.resolved_base
+
+
+def _compute_all(store: Store, base: dt.date, recompute: bool) -> DataFrame:
     included = [r[0] for r in _loads_to_compute(store).collect()]
-    rows = _index_rows(store, resolution.resolved_base)
+    rows = _index_rows(store, base)
     if recompute:
         store.overwrite("index_result", rows)
     else:
@@ -243,10 +251,10 @@ def compute_indices_for_dates(store: Store, days: list, base_date: str = DEFAULT
     cleared explicitly.
     """
     store.ensure_tables()
-    resolution = resolve_stored_base(store, base_date)
-    if not resolution.usable:
-        raise ComputeError(f"cannot compute indices: {resolution}")
-    base = resolution.resolved_base
+    _compute_dates(store, days, _usable_base(store, base_date))
+
+
+def _compute_dates(store: Store, days: list, base: dt.date) -> None:
     days = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in days})
     wanted = [d for d in days if d >= base]
     produced: set = set()
@@ -317,10 +325,11 @@ def recompute_after_load(store: Store, ledger: DataFrame,
     days = [r[0] for r in touched.collect()]
     stored_bases = {r[0] for r in store.read("index_result").select("base_date").distinct().collect()}
     if base in days or (stored_bases and stored_bases != {base}):
-        compute_indices_all(store, base_date, recompute=True)
+        _compute_all(store, base, recompute=True)
     elif days:
-        compute_indices_for_dates(store, days, base_date)
-    _mark_computed(store, [x for x in open_loads if x in {r[0] for r in _loads_to_compute(store).collect()}])
+        _compute_dates(store, days, base)
+    still_open = {r[0] for r in _loads_to_compute(store).collect()}
+    _mark_computed(store, [x for x in open_loads if x in still_open])
     return store.spark.createDataFrame([(day,) for day in days], touched.schema)
 
 

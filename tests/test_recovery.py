@@ -98,3 +98,14 @@ def test_a_large_hierarchy_gets_the_default(spark):
     row = ("7", "Tea", "9999999999", "1", "", "0")
     feed = spark.createDataFrame([row], "category_id string, category string, hierarchy string, weight string, price string, parent string")
     assert clean_categories(feed).first()["hierarchy"] == 0
+
+
+def test_a_recompute_resolves_the_base_once(store, feeds, monkeypatch):
+    jobs.full_import(feeds, store)
+    jobs.compute_indices_all(store)
+    store.overwrite("computed_loads", store.empty("computed_loads"))
+    resolved = []
+    real = jobs.resolve_stored_base
+    monkeypatch.setattr(jobs, "resolve_stored_base", lambda *args: resolved.append(args) or real(*args))
+    assert jobs.recompute_after_load(store, store.read("price_loads")).count() == 2
+    assert len(resolved) == 1
