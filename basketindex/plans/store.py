@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..intermediate import shared_folder
+from ..intermediate import COMPRESSION, shared_folder
 from ..schemas import FORMER_PARTITION_COLUMN, PARTITION_COLUMN, TABLE_SCHEMAS
 
 TABLES = ("category", "product_full", "product_price", "price_sums", "index_result", "price_loads",
@@ -111,7 +111,7 @@ class Store:
             part = self.partition_column(table)
             partitioned = f" PARTITIONED BY ({part})" if part else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl_columns(table)}) "
-                           f"USING parquet{partitioned} LOCATION '{self.location(table)}'")
+                           f"USING parquet OPTIONS (compression '{COMPRESSION}'){partitioned} LOCATION '{self.location(table)}'")
             if part and path_exists(self.spark, self.location(table)):
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 

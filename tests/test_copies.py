@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from basketindex.intermediate import written
 from basketindex.operators import files
 from basketindex.plans import export, jobs
 from basketindex.plans.store import Store, new_store_folder
@@ -54,6 +55,13 @@ def test_price_rows_are_written_as_read_and_older_folders_keep_their_layout(spar
     assert sorted(older.committed_prices().drop("load_id", "load_time").collect()) == expected
 
 
+def test_stored_and_intermediate_tables_use_the_smaller_codec(spark):
+    store = Store(spark, new_store_folder(spark, "test-codec"))
+    jobs.load_price_files(feeds(spark, CATEGORIES, GOLDEN_PRODUCTS, golden_lines()), store)
+    for table in (store.read("product_price"), store.read("price_sums"), written(spark.range(3))):
+        assert table.count() and all(f.endswith(".zstd.parquet") for f in table.inputFiles())
+
+
 def test_a_large_csv_export_has_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(export, "RECORDS_PER_FILE", 10)
     table = spark.range(35).coalesce(1).select("id", F.lit("two\nlines").alias("name"))
